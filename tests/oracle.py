@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,7 +21,7 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -29,14 +30,18 @@ def _norm(v):
             return pd.Timestamp(v).isoformat()
         except (TypeError, ValueError):
             return str(v)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, np.generic):
+        return v.item()
     return v
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
     out = []
-    for rec in df.astype(object).where(df.notna(), None).itertuples(index=False):
+    for rec in df.astype(object).itertuples(index=False):
         out.append(tuple(_norm(v) for v in rec))
     return out
 
