@@ -1,0 +1,71 @@
+"""The model's input matrix: numeric features plus encoded categories.
+
+Nulls reach the learner as 0 on both the training and the scoring side.
+Category columns get integer codes in code-point order with one extra code
+for null and unseen values (``StringIndexer`` with ``alphabetAsc`` and
+``keep``); the codes carry nominal metadata, so trees split them as
+categories, not as ordered numbers.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from weekcast import spec
+
+FEATURES = "features"
+
+
+def index_col(c: str) -> str:
+    return f"{c}__code"
+
+
+def fill_inputs(df: DataFrame, inputs: list[str], categorical: tuple[str, ...] = spec.CATEGORICAL_COLS) -> DataFrame:
+    """Numeric model inputs with nulls as 0; missing inputs are added as 0."""
+    fills = {}
+    for c in inputs:
+        if c in categorical:
+            continue
+        if c in df.columns:
+            fills[c] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        else:
+            fills[c] = F.lit(0.0)
+    for c in categorical:
+        if c not in df.columns:
+            fills[c] = F.lit(None).cast(T.StringType())
+    return df.withColumns(fills)
+
+
+def design_pipeline(inputs: list[str], categorical: tuple[str, ...] = spec.CATEGORICAL_COLS) -> Pipeline:
+    cats = [c for c in inputs if c in categorical]
+    indexer = StringIndexer(
+        inputCols=cats,
+        outputCols=[index_col(c) for c in cats],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
+    assembler = VectorAssembler(
+        inputCols=[index_col(c) if c in categorical else c for c in inputs],
+        outputCol=FEATURES,
+    )
+    return Pipeline(stages=[indexer, assembler])
+
+
+def fit_design(train_rows: DataFrame, inputs: list[str]) -> PipelineModel:
+    """Learn the category codes from training rows."""
+    return design_pipeline(inputs).fit(fill_inputs(train_rows, inputs))
+
+
+def largest_category(design: PipelineModel) -> int:
+    """Codes of the largest category column, including the unseen code."""
+    labels = design.stages[0].labelsArray
+    return max((len(x) + 1 for x in labels), default=2)
+
+
+def to_matrix(design: PipelineModel, rows: DataFrame, inputs: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the assembled ``features`` vector."""
+    return design.transform(fill_inputs(rows, inputs)).select(*keep, FEATURES)
