@@ -27,11 +27,12 @@ def index_col(c: str) -> str:
 def fill_inputs(df: DataFrame, inputs: list[str], categorical: tuple[str, ...] = spec.CATEGORICAL_COLS) -> DataFrame:
     """Numeric model inputs with nulls as 0; missing inputs are added as 0."""
     fills = {}
+    types = dict(df.dtypes)
     for c in inputs:
         if c in categorical:
             continue
         if c in df.columns:
-            fills[c] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+            fills[c] = F.coalesce(F.col(c), F.lit(0).cast(types[c]))
         else:
             fills[c] = F.lit(0.0)
     for c in categorical:

@@ -254,3 +254,11 @@ SELECT product_unit_variant_id, week_start,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS sku_cust_active_cnt_w
 FROM panel GROUP BY product_unit_variant_id, week_start
 """
+
+STREAM_HISTORY_STATE_SQL = (
+    FEATURE_ROWS_SQL
+    + """SELECT customer_id, product_unit_variant_id, week_start AS week_start_hist, lag1_qty, roll4_qty_sum,
+       roll4_purch_cnt, last_purchase_week_index, cust_qty_sum_lag1, sku_qty_sum_lag1
+FROM features
+QUALIFY row_number() OVER (PARTITION BY customer_id, product_unit_variant_id ORDER BY week_start DESC) = 1"""
+)
