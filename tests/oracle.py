@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables.
+"""Compare a Spark result with DuckDB SQL of the expected result over the same Parquet tables.
 
 Both sides are compared as Python rows, so null and NaN stay distinct and
 integer columns with nulls keep their type.

@@ -43,7 +43,7 @@ class ClassifierParams:
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """What to train.  The defaults follow the reference configuration."""
+    """What to train.  The defaults are the full-size production settings."""
 
     val_weeks: int = 6
     cv_folds: int = 1

@@ -69,7 +69,7 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_codes(canonical_panel(read_panel(spark, data_dir)))
 
 
-# -- DuckDB reference SQL -----------------------------------------------------
+# -- DuckDB SQL of the expected result -----------------------------------------------------
 
 PANEL_GRAIN_CHECK_SQL = """
 WITH v AS (SELECT *, count(*) AS copies FROM weekly_panel WHERE week_start IS NOT NULL GROUP BY ALL)

@@ -138,7 +138,7 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# -- DuckDB reference SQL -----------------------------------------------------
+# -- DuckDB SQL of the expected result -----------------------------------------------------
 
 
 def _n_unique_sql(c: str) -> str:

@@ -69,7 +69,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(read_table(spark, data_dir, "run_log"))
 
 
-# -- DuckDB reference SQL -----------------------------------------------------
+# -- DuckDB SQL of the expected result -----------------------------------------------------
 
 RUN_SUMMARY_SQL = """
 SELECT run_id, started_at_utc,

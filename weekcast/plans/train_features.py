@@ -25,18 +25,25 @@ from weekcast.functions.calendar import customer_age_weeks
 from weekcast.operators import week_totals
 from weekcast.operators.affinity import add_affinity
 from weekcast.operators.pair_history import add_pair_history, lag_exprs, recency_exprs, rolling_exprs
+from weekcast.session import materialize
 from weekcast.sources.panel import CANONICAL_PANEL_SQL, canonical_panel, read_panel
 
 ROW_KEY = [spec.ID, spec.CUSTOMER, spec.SKU, spec.WEEK]
 
 
 def feature_rows(panel: DataFrame, cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG) -> DataFrame:
-    """Canonical panel rows with every history feature appended."""
+    """Canonical panel rows with every history feature appended.
+
+    The canonical rows with their pair history are stored once; the main
+    rows and both weekly-totals branches read that table, so the panel is
+    deduplicated and shuffled by pair only once.
+    """
     canonical = canonical_panel(panel)
     with_history = add_pair_history(canonical, cfg).withColumn(
         "customer_age_weeks", customer_age_weeks()
     )
-    joined = week_totals.attach_week_lags(with_history, canonical)
+    stored = materialize(with_history, "pair-history")
+    joined = week_totals.attach_week_lags(stored, stored)
     return add_affinity(joined, cfg)
 
 
@@ -132,7 +139,7 @@ def rolling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*ROW_KEY, *spec.rolling_share_cols())
 
 
-# -- DuckDB reference SQL over the raw tables ----------------------------------
+# -- DuckDB SQL of the expected result over the raw tables ----------------------------------
 
 _PAIR = "PARTITION BY customer_id, product_unit_variant_id ORDER BY week_start"
 _WEEK_INDEX = "CAST(floor(datediff('day', DATE '1970-01-01', week_start) / 7.0) AS INTEGER)"

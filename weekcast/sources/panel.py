@@ -47,19 +47,21 @@ def canonical_panel(panel: DataFrame) -> DataFrame:
     Plan: exact copies are removed first by a hash aggregate, which combines
     them map-side, so a key repeated millions of times never reaches one task
     whole.  The remaining versions of a key are ranked inside a window
-    partitioned by the pair; that exchange (hash of customer and SKU) is the
-    same one the pair's lag and rolling windows need, so it is paid once.
+    partitioned by the *pair* and ordered by week and the keep order; the
+    first row of each week survives.  That exchange (hash of customer and
+    SKU) and its sort are exactly what the pair's lag and rolling windows
+    need, so they are paid once.
     """
     rows = panel.filter(F.col(spec.WEEK).isNotNull()).dropDuplicates()
-    key_window = Window.partitionBy(*spec.PAIR_WEEK).orderBy(*keep_order(rows))
+    ranked = Window.partitionBy(*spec.PAIR).orderBy(F.col(spec.WEEK), *keep_order(rows))
     return (
-        rows.withColumn("_version", F.row_number().over(key_window))
-        .filter(F.col("_version") == 1)
-        .drop("_version")
+        rows.withColumn("_prev_week", F.lag(spec.WEEK).over(ranked))
+        .filter(F.col("_prev_week").isNull() | (F.col("_prev_week") != F.col(spec.WEEK)))
+        .drop("_prev_week")
     )
 
 
-# DuckDB text of the same rule, shared by the reference SQL of every query
+# DuckDB text of the same rule, shared by the expected-result SQL of every query
 # that reads the canonical panel.
 CANONICAL_PANEL_SQL = """
 panel AS (
