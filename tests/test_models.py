@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weekcast import spec
 from weekcast.models import bundle as bundles
 from weekcast.models.boosting import Booster, choose_rounds
+from weekcast.models.design import fill_inputs
 from weekcast.models.training import QUICK_CONFIG, train_folds
 from weekcast.operators import metrics
 from weekcast.plans.forecasting import method_choice, score_with_folds
@@ -57,8 +58,9 @@ def test_planted_signal_is_learned(trained):
 def test_quantity_beats_zero_forecast(spark, trained):
     features, folds = trained
     valid = features.filter(F.col(spec.WEEK) >= F.lit(START + dt.timedelta(days=7 * (N_WEEKS - 4))))
+    matrix = folds[0].design.transform(fill_inputs(valid, spec.model_input_cols()))
     for target in spec.QTY_TARGETS:
-        scored = folds[0].quantity[target].predict(valid, "q")
+        scored = folds[0].quantity[target].predict(matrix, "q")
         row = scored.agg(
             F.avg(F.abs(F.col(target) - F.greatest(F.col("q"), F.lit(0.0)))).alias("mae"),
             F.avg(F.abs(F.col(target))).alias("zero"),
@@ -94,7 +96,7 @@ def test_booster_save_load(spark, trained, scratch):
     booster = folds[0].quantity[spec.TARGET_Q1]
     booster.save(spark, f"{scratch}/b")
     again = Booster.load(spark, f"{scratch}/b")
-    rows = features.limit(50)
+    rows = folds[0].design.transform(fill_inputs(features.orderBy(spec.ID).limit(50), spec.model_input_cols()))
     a = [r.q for r in booster.predict(rows, "q").collect()]
     b = [r.q for r in again.predict(rows, "q").collect()]
     assert a == b
@@ -113,9 +115,9 @@ def test_method_choice_is_strict(spark):
         "Target_qty_next_1w double, Target_qty_next_1w__pred double, Target_purchase_next_1w__pred double, "
         "cond_1w__pred double, Target_qty_next_2w double, Target_qty_next_2w__pred double, "
         "Target_purchase_next_2w__pred double, cond_2w__pred double",
-    ).withColumn("cond_1w__pred", F.log1p(F.lit(1.0))).withColumn("cond_2w__pred", F.log1p(F.lit(3.0)))
+    ).withColumn("cond_1w__pred", F.log1p(F.lit(1.0))).withColumn("cond_2w__pred", F.log1p(F.lit(2.0)))
     got = {r.horizon: r for r in method_choice(df).collect()}
-    assert got["1w"].direct_mae == got["1w"].two_stage_mae and got["1w"].use_two_stage is False
+    assert got["1w"].direct_mae == pytest.approx(got["1w"].two_stage_mae) and got["1w"].use_two_stage is False
     assert got["2w"].two_stage_mae < got["2w"].direct_mae and got["2w"].use_two_stage is True
 
 

@@ -12,6 +12,7 @@ metrics and fitted models reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
@@ -53,6 +54,7 @@ class TrainConfig:
     two_stage: bool = False
     cond_log1p: bool = True
     cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG
+    parallelism: int = 4
 
 
 # A small round budget for interactive runs and checks on laptop-sized data.
@@ -152,52 +154,80 @@ def _seed(cfg: TrainConfig, target_index: int, fold: int) -> int:
     return cfg.seed + 10 * target_index + fold
 
 
-def fit_fold(rows: DataFrame, fold: int, cfg: TrainConfig, inputs: list[str]) -> FoldModels:
-    design, mt, mv = fold_matrices(rows, fold, inputs, cfg)
-    max_bins = max(cfg.purchase.max_bins, largest_category(design))
-    out = FoldModels(fold, design)
-    for ti, target in enumerate(spec.TARGET_COLS):
-        tr = mt.filter(F.col(target).isNotNull())
-        va = mv.filter(F.col(target).isNotNull())
-        n_train, n_valid = tr.count(), va.count()
-        seed = _seed(cfg, ti, fold)
-        if target in spec.PURCHASE_TARGETS:
-            model, curve, best = fit_classifier(tr, va, target, cfg.purchase, seed, max_bins)
-            out.purchase[target] = model
-            scored = classifier_probability(model, va, "_score")
-            metric = metrics.roc_auc(scored, target, "_score").first()["auc"] if n_valid else None
-        else:
-            params = replace(cfg.quantity, seed=seed, max_bins=max(cfg.quantity.max_bins, largest_category(design)))
-            booster = fit_booster(tr, target, params, va if n_valid else None)
-            out.quantity[target] = booster
-            best, curve = booster.best_iteration, booster.curve
-            scored = booster.predict(va, "_score")
-            metric = (
-                scored.agg(F.avg(F.abs(F.col(target) - F.greatest(F.col("_score"), F.lit(0.0))))).first()[0]
-                if n_valid else None
-            )
-        out.report.append(
-            {"target": target, "fold": fold, "n_train": n_train, "n_valid": n_valid,
-             "metric": metric, "best_iteration": int(best), "curve": curve}
+def _fit_target(mt: DataFrame, mv: DataFrame, design: PipelineModel, target: str, ti: int, fold: int,
+                cfg: TrainConfig):
+    tr = mt.filter(F.col(target).isNotNull())
+    va = mv.filter(F.col(target).isNotNull())
+    n_train, n_valid = tr.count(), va.count()
+    seed = _seed(cfg, ti, fold)
+    if target in spec.PURCHASE_TARGETS:
+        max_bins = max(cfg.purchase.max_bins, largest_category(design))
+        model, curve, best = fit_classifier(tr, va, target, cfg.purchase, seed, max_bins)
+        scored = classifier_probability(model, va, "_score")
+        metric = metrics.roc_auc(scored, target, "_score").first()["auc"] if n_valid else None
+    else:
+        params = replace(cfg.quantity, seed=seed, max_bins=max(cfg.quantity.max_bins, largest_category(design)))
+        model = fit_booster(tr, target, params, va if n_valid else None)
+        best, curve = model.best_iteration, model.curve
+        scored = model.predict(va, "_score")
+        metric = (
+            scored.agg(F.avg(F.abs(F.col(target) - F.greatest(F.col("_score"), F.lit(0.0))))).first()[0]
+            if n_valid else None
         )
-    if cfg.two_stage:
-        for hi, (h, (p_col, q_col)) in enumerate(spec.HORIZONS.items()):
-            buyers = mt.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull())
-            if buyers.isEmpty():
-                continue
-            label = F.log1p(F.col(q_col)) if cfg.cond_log1p else F.col(q_col)
-            params = replace(cfg.quantity, seed=cfg.seed + 12 + hi, max_bins=max(cfg.quantity.max_bins, largest_category(design)))
-            vb = mv.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull()).withColumn("_cond", label)
-            out.conditional[h] = fit_booster(buyers.withColumn("_cond", label), "_cond", params, vb)
-    return out
+    report = {"target": target, "fold": fold, "n_train": n_train, "n_valid": n_valid,
+              "metric": metric, "best_iteration": int(best), "curve": curve}
+    return model, report
+
+
+def _fit_conditional(mt: DataFrame, mv: DataFrame, design: PipelineModel, horizon: str, hi: int,
+                     cfg: TrainConfig):
+    p_col, q_col = spec.HORIZONS[horizon]
+    buyers = mt.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull())
+    if buyers.isEmpty():
+        return None
+    label = F.log1p(F.col(q_col)) if cfg.cond_log1p else F.col(q_col)
+    params = replace(cfg.quantity, seed=cfg.seed + 12 + hi,
+                     max_bins=max(cfg.quantity.max_bins, largest_category(design)))
+    vb = mv.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull()).withColumn("_cond", label)
+    return fit_booster(buyers.withColumn("_cond", label), "_cond", params, vb)
 
 
 def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
-    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks."""
+    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks.
+
+    The models of all folds and targets are independent, so they are fitted
+    concurrently from ``cfg.parallelism`` threads; each fit is its own set of
+    Spark jobs, which keeps the cluster busy while one fit waits on small
+    per-round jobs.
+    """
     inputs = spec.model_input_cols(cfg.cfg)
     # The feature plan runs once; every fold and target reads the checkpoint.
     rows = fold_rows(features, cfg.val_weeks, cfg.cv_folds).checkpoint(eager=True)
-    return [fit_fold(rows, k, cfg, inputs) for k in range(cfg.cv_folds)]
+    folds = []
+    for k in range(cfg.cv_folds):
+        design, mt, mv = fold_matrices(rows, k, inputs, cfg)
+        folds.append((FoldModels(k, design), mt, mv))
+    with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+        fits = {
+            (k, target): pool.submit(_fit_target, mt, mv, fm.design, target, ti, k, cfg)
+            for k, (fm, mt, mv) in enumerate(folds)
+            for ti, target in enumerate(spec.TARGET_COLS)
+        }
+        conds = {}
+        if cfg.two_stage:
+            fm, mt, mv = folds[0]
+            conds = {h: pool.submit(_fit_conditional, mt, mv, fm.design, h, hi, cfg)
+                     for hi, h in enumerate(spec.HORIZONS)}
+        for k, (fm, _, _) in enumerate(folds):
+            for target in spec.TARGET_COLS:
+                model, report = fits[(k, target)].result()
+                (fm.purchase if target in spec.PURCHASE_TARGETS else fm.quantity)[target] = model
+                fm.report.append(report)
+        for h, fut in conds.items():
+            booster = fut.result()
+            if booster is not None:
+                folds[0][0].conditional[h] = booster
+    return [fm for fm, _, _ in folds]
 
 
 # -- scoring ------------------------------------------------------------------
