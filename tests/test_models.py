@@ -125,3 +125,29 @@ def test_auc_of_planted_scores(spark, trained):
     features, folds = trained
     scored = features.select(spec.TARGET_P1, F.col("roll4_purch_rate").alias("s"))
     assert metrics.roc_auc(scored, spec.TARGET_P1, "s").first().auc > 0.5
+
+
+@pytest.mark.parametrize("objective", ["regression", "huber", "poisson", "tweedie"])
+def test_other_quantity_objectives(spark, trained, scratch, objective):
+    from weekcast.models.bundle import _kind, _load_quantity
+    from weekcast.models.design import fit_design, to_matrix
+    from weekcast.models.training import fit_quantity, predict_quantity
+
+    features, _ = trained
+    inputs = spec.model_input_cols()
+    design = fit_design(features, inputs)
+    matrix = to_matrix(design, features, inputs, [spec.ID, spec.TARGET_Q1]).filter(
+        F.col(spec.TARGET_Q1).isNotNull()
+    )
+    cfg = replace(CONFIG, qty_objective=objective)
+    model = fit_quantity(matrix, None, spec.TARGET_Q1, cfg, 7, design)
+    path = f"{scratch}/{objective}"
+    if _kind(model) == "booster":
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+    again = _load_quantity(spark, path, _kind(model))
+    a = predict_quantity(model, matrix, "q").orderBy(spec.ID).select("q").collect()
+    b = predict_quantity(again, matrix, "q").orderBy(spec.ID).select("q").collect()
+    assert a == b
+    assert all(r.q is not None for r in a)

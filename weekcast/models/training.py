@@ -18,6 +18,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,9 @@ class TrainConfig:
     cond_log1p: bool = True
     cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG
     parallelism: int = 4
+    # Quantity loss: "regression_l1" (absolute), "regression" (squared),
+    # "huber", "poisson" or "tweedie".
+    qty_objective: str = "regression_l1"
 
 
 # A small round budget for interactive runs and checks on laptop-sized data.
@@ -166,10 +170,9 @@ def _fit_target(mt: DataFrame, mv: DataFrame, design: PipelineModel, target: str
         scored = classifier_probability(model, va, "_score")
         metric = metrics.roc_auc(scored, target, "_score").first()["auc"] if n_valid else None
     else:
-        params = replace(cfg.quantity, seed=seed, max_bins=max(cfg.quantity.max_bins, largest_category(design)))
-        model = fit_booster(tr, target, params, va if n_valid else None)
-        best, curve = model.best_iteration, model.curve
-        scored = model.predict(va, "_score")
+        model = fit_quantity(tr, va if n_valid else None, target, cfg, seed, design)
+        best, curve = getattr(model, "best_iteration", 1), getattr(model, "curve", [])
+        scored = predict_quantity(model, va, "_score")
         metric = (
             scored.agg(F.avg(F.abs(F.col(target) - F.greatest(F.col("_score"), F.lit(0.0))))).first()[0]
             if n_valid else None
@@ -179,6 +182,37 @@ def _fit_target(mt: DataFrame, mv: DataFrame, design: PipelineModel, target: str
     return model, report
 
 
+def fit_quantity(train: DataFrame, valid: DataFrame | None, label: str, cfg: TrainConfig, seed: int,
+                 design: PipelineModel):
+    """Quantity regressor for ``cfg.qty_objective``.
+
+    Absolute and squared losses use the booster; Huber is MLlib's robust
+    linear regression; Poisson and Tweedie are MLlib generalized linear models
+    with a log link.
+    """
+    objective = cfg.qty_objective
+    if objective in ("regression_l1", "regression"):
+        loss = "absolute" if objective == "regression_l1" else "squared"
+        params = replace(cfg.quantity, objective=loss, seed=seed,
+                         max_bins=max(cfg.quantity.max_bins, largest_category(design)))
+        return fit_booster(train, label, params, valid)
+    if objective == "huber":
+        return LinearRegression(featuresCol=FEATURES, labelCol=label, loss="huber", maxIter=50).fit(train)
+    if objective in ("poisson", "tweedie"):
+        glm = GeneralizedLinearRegression(
+            featuresCol=FEATURES, labelCol=label, family=objective, maxIter=25, regParam=1e-3
+        )
+        glm = glm.setLink("log") if objective == "poisson" else glm.setVariancePower(1.5).setLinkPower(0.0)
+        return glm.fit(train.filter(F.col(label) >= 0))
+    raise ValueError(f"unknown quantity objective {objective!r}")
+
+
+def predict_quantity(model, df: DataFrame, out: str) -> DataFrame:
+    if isinstance(model, Booster):
+        return model.predict(df, out)
+    return model.copy().setPredictionCol(out).transform(df)
+
+
 def _fit_conditional(mt: DataFrame, mv: DataFrame, design: PipelineModel, horizon: str, hi: int,
                      cfg: TrainConfig):
     p_col, q_col = spec.HORIZONS[horizon]
@@ -240,8 +274,8 @@ def score_fold(models: FoldModels, rows: DataFrame, inputs: list[str], suffix: s
     df = models.design.transform(fill_inputs(rows, inputs))
     for target, model in models.purchase.items():
         df = classifier_probability(model, df, f"{target}{suffix}")
-    for target, booster in models.quantity.items():
-        df = booster.predict(df, f"{target}{suffix}")
+    for target, model in models.quantity.items():
+        df = predict_quantity(model, df, f"{target}{suffix}")
     for h, booster in models.conditional.items():
         df = booster.predict(df, f"cond_{h}{suffix}")
     codes = [index_col(c) for c in spec.CATEGORICAL_COLS]

@@ -14,6 +14,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
@@ -234,8 +235,27 @@ def fold_report(folds: list[FoldModels]) -> dict:
     return report
 
 
+def training_features(
+    spark: SparkSession, rebuild, cache_dir: str | None = None, cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG
+) -> DataFrame:
+    """Training features from the full feature cache when asked and valid, else rebuilt."""
+    from weekcast.sources.feature_cache import FULL, read_sidecar
+
+    if cache_dir:
+        sidecar = read_sidecar(spark, cache_dir)
+        if sidecar and tuple(sidecar.get("config", {}).get("windows", ())) == tuple(cfg.windows):
+            try:
+                return spark.read.parquet(sidecar.get("out_train") or f"{cache_dir}/{FULL}").select(
+                    *spec.train_feature_cols(cfg)
+                )
+            except AnalysisException:
+                pass
+    return rebuild()
+
+
 def train_and_save(
-    spark: SparkSession, features: DataFrame, bundle_path: str, run_log_path: str, cfg: TrainConfig
+    spark: SparkSession, features: DataFrame, bundle_path: str, run_log_path: str, cfg: TrainConfig,
+    used_cache: bool = False,
 ) -> list[FoldModels]:
     """Fit all fold models, choose two-stage per horizon, save, and log the run."""
     started = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
@@ -255,7 +275,7 @@ def train_and_save(
     record = spark.createDataFrame(
         [(
             uuid.uuid4().hex[:12], started,
-            (cfg.val_weeks, cfg.cv_folds, cfg.seed, cfg.quantity.objective, None, None, cfg.two_stage, False),
+            (cfg.val_weeks, cfg.cv_folds, cfg.seed, cfg.qty_objective, None, None, cfg.two_stage, used_cache),
             report["purchase_1w"]["mean"], report["purchase_2w"]["mean"],
             report["qty_1w"]["mean"], report["qty_2w"]["mean"],
             json.dumps(manifest["model_files"]), len(spec.model_input_cols(cfg.cfg)),
@@ -268,8 +288,15 @@ def train_and_save(
 
 def forecaster_bundle(spark: SparkSession, data_dir: str) -> tuple[str, list[FoldModels]]:
     def build():
+        from weekcast.sources.feature_cache import write_feature_cache
+
         path = work_dir(spark, "forecaster")
-        folds = train_and_save(spark, _features(spark, data_dir), f"{path}/bundle", f"{path}/runs.jsonl", HOLDOUT)
+        # Features are computed once into the cache; training and scoring read it.
+        write_feature_cache(spark, _features(spark, data_dir), f"{path}/cache")
+        features = training_features(spark, lambda: _features(spark, data_dir), f"{path}/cache")
+        folds = train_and_save(
+            spark, features, f"{path}/bundle", f"{path}/runs.jsonl", HOLDOUT, used_cache=True
+        )
         return path, folds
 
     return _memo(spark, data_dir, "forecaster", build)
@@ -291,5 +318,5 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = scoring_inputs(spark, data_dir, history)
     use = {"1w": manifest["qty_use_two_stage_1w"], "2w": manifest["qty_use_two_stage_2w"]}
     out = score_with_folds(folds, inputs, manifest["feature_names"], use, manifest["qty_cond_log1p"])
-    write_predictions_csv(out, f"{path}/submission.csv")
+    write_predictions_csv(out, work_dir(spark, "submission") + "/submission.csv")
     return out

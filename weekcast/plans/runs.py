@@ -60,7 +60,7 @@ def leaderboard(runs: DataFrame, top: int = 15, mae_weight: float = 0.01) -> Dat
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log flattened, ordered by start time and written as CSV."""
     flat = flatten_runs(read_table(spark, data_dir, "run_log")).orderBy("started_at_utc")
-    flat.write.mode("overwrite").option("header", True).csv(work_dir(spark, "runs") + "/summary.csv")
+    flat.write.option("header", True).csv(work_dir(spark, "runs") + "/summary.csv")
     return flat
 
 
