@@ -93,11 +93,20 @@ def fold_rows(features: DataFrame, val_weeks: int, cv_folds: int) -> DataFrame:
     return splits.label_rows_with_folds(features, folds)
 
 
-def fold_matrices(rows: DataFrame, fold: int, inputs: list[str], cfg: TrainConfig):
+def fold_filters(features: DataFrame, val_weeks: int, cv_folds: int) -> list[tuple[int, F.Column, F.Column]]:
+    """Per fold, the training and validation row filters (plain week bounds)."""
+    weeks = splits.distinct_weeks(features)
+    week = F.col(spec.WEEK)
+    return [
+        (k, week < F.lit(first), (week >= F.lit(first)) & (week <= F.lit(last)))
+        for k, first, last in splits.fold_bounds(weeks, val_weeks, cv_folds)
+    ]
+
+
+def fold_matrices(features: DataFrame, train_filter: F.Column, valid_filter: F.Column, inputs: list[str]):
     """Design fitted on the fold's training rows, and both matrices checkpointed."""
-    in_fold = rows.filter(F.col("fold") == fold)
-    train = in_fold.filter(F.col("role") == "train")
-    valid = in_fold.filter(F.col("role") == "valid")
+    train = features.filter(train_filter)
+    valid = features.filter(valid_filter)
     design = fit_design(train, inputs)
     keep = [spec.ID, *spec.PAIR_WEEK, *spec.TARGET_COLS]
     mt = to_matrix(design, train, inputs, keep).checkpoint(eager=True)
@@ -235,11 +244,12 @@ def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
     per-round jobs.
     """
     inputs = spec.model_input_cols(cfg.cfg)
-    # The feature plan runs once; every fold and target reads the checkpoint.
-    rows = fold_rows(features, cfg.val_weeks, cfg.cv_folds).checkpoint(eager=True)
+    # The feature plan runs once; folds are week ranges of the checkpoint,
+    # so no row is copied per fold.
+    stored = features.checkpoint(eager=True)
     folds = []
-    for k in range(cfg.cv_folds):
-        design, mt, mv = fold_matrices(rows, k, inputs, cfg)
+    for k, train_filter, valid_filter in fold_filters(stored, cfg.val_weeks, cfg.cv_folds):
+        design, mt, mv = fold_matrices(stored, train_filter, valid_filter, inputs)
         folds.append((FoldModels(k, design), mt, mv))
     with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
         fits = {

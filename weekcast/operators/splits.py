@@ -57,6 +57,21 @@ def check_fold_sizes(n_weeks: int, block: int, folds: int) -> None:
         )
 
 
+def fold_bounds(weeks: list, block: int, folds: int) -> list[tuple[int, object, object]]:
+    """(fold, first validation week, last validation week) for sorted distinct weeks.
+
+    Fold k validates on the k-th block of ``block`` weeks counted from the
+    newest and trains on every week before the block.
+    """
+    check_fold_sizes(len(weeks), block, folds)
+    newest_first = list(reversed(weeks))
+    out = []
+    for k in range(folds):
+        chunk = newest_first[k * block:(k + 1) * block]
+        out.append((k, chunk[-1], chunk[0]))
+    return out
+
+
 def rolling_folds(panel: DataFrame, block: int = 6, folds: int = 3) -> DataFrame:
     """(fold, week_start, role) for rolling-origin folds.
 

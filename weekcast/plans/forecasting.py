@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
 from weekcast.models import bundle as bundles
-from weekcast.models.training import QUICK_CONFIG, FoldModels, TrainConfig, fold_rows, score_fold, train_folds
+from weekcast.models.training import QUICK_CONFIG, FoldModels, TrainConfig, fold_filters, score_fold, train_folds
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
 from weekcast.plans.train_features import build_train_features
 from weekcast.session import work_dir
@@ -96,8 +96,9 @@ def scoring_inputs(spark: SparkSession, data_dir: str, history: DataFrame | None
 
 
 def _validation_rows(spark: SparkSession, data_dir: str, cfg: TrainConfig) -> DataFrame:
-    rows = fold_rows(_features(spark, data_dir), cfg.val_weeks, cfg.cv_folds)
-    return rows.filter((F.col("fold") == 0) & (F.col("role") == "valid"))
+    features = _features(spark, data_dir)
+    _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
+    return features.filter(valid_filter)
 
 
 KEY = [spec.ID, spec.CUSTOMER, spec.SKU, spec.WEEK]
@@ -262,9 +263,8 @@ def train_and_save(
     folds = train_folds(features, cfg)
     use_two_stage = {}
     if cfg.two_stage and folds[0].conditional:
-        valid = fold_rows(features, cfg.val_weeks, cfg.cv_folds).filter(
-            (F.col("fold") == 0) & (F.col("role") == "valid")
-        )
+        _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
+        valid = features.filter(valid_filter)
         scored = score_fold(folds[0], valid, spec.model_input_cols(cfg.cfg), "__pred")
         use_two_stage = {r["horizon"]: bool(r["use_two_stage"]) for r in method_choice(scored, cfg.cond_log1p).collect()}
     report = fold_report(folds)
