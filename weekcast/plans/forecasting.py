@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
 from weekcast.models import bundle as bundles
+from weekcast.models.boosting import Booster
 from weekcast.models.training import QUICK_CONFIG, FoldModels, TrainConfig, fold_filters, score_fold, train_folds
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
 from weekcast.plans.train_features import build_train_features
@@ -320,3 +321,33 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     out = score_with_folds(folds, inputs, manifest["feature_names"], use, manifest["qty_cond_log1p"])
     write_predictions_csv(out, work_dir(spark, "submission") + "/submission.csv")
     return out
+
+
+def model_importances(fm: FoldModels, feature_names: list[str]) -> list[tuple[str, int, str, float]]:
+    """(target, fold, feature, importance) of one fold's tree models, summing to 1 per model.
+
+    Boosters average the split importances of their trees; linear quantity
+    models have no split importance and are skipped.
+    """
+    out = []
+    for target, model in {**fm.purchase, **fm.quantity}.items():
+        if isinstance(model, Booster):
+            if not model.trees:
+                continue
+            total = [0.0] * len(feature_names)
+            for tree in model.trees:
+                for i, v in enumerate(tree.featureImportances.toArray()):
+                    total[i] += float(v)
+        elif hasattr(model, "featureImportances"):
+            total = [float(v) for v in model.featureImportances.toArray()]
+        else:
+            continue
+        norm = sum(total) or 1.0
+        out += [(target, fm.fold, name, v / norm) for name, v in zip(feature_names, total)]
+    return out
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split importance of every model input in the held-out models, per target."""
+    rows = [r for fm in holdout_models(spark, data_dir) for r in model_importances(fm, spec.model_input_cols())]
+    return spark.createDataFrame(rows, "target string, fold int, feature string, importance double")
