@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from weekcast import spec
 from weekcast.models.boosting import Booster, BoostParams, choose_rounds, fit_booster
-from weekcast.models.design import FEATURES, fit_design, index_col, largest_category, to_matrix
+from weekcast.models.design import FEATURES, fill_inputs, fit_design, index_col, largest_category, to_matrix
 from weekcast.operators import metrics, splits
 
 
@@ -71,6 +71,7 @@ QUICK_CONFIG = TrainConfig(
         objective="absolute", learning_rate=0.35, max_depth=5, min_instances_per_node=50,
         max_bins=32, max_rounds=8, patience=3, rounds_without_validation=8,
     ),
+    parallelism=8,
 )
 
 
@@ -279,8 +280,6 @@ def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
 
 def score_fold(models: FoldModels, rows: DataFrame, inputs: list[str], suffix: str) -> DataFrame:
     """Add this fold's four (and conditional) outputs as ``<target><suffix>``."""
-    from weekcast.models.design import fill_inputs
-
     df = models.design.transform(fill_inputs(rows, inputs))
     for target, model in models.purchase.items():
         df = classifier_probability(model, df, f"{target}{suffix}")

@@ -45,7 +45,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_models(spark: SparkSession, data_dir: str) -> list[FoldModels]:
-    return _memo(spark, data_dir, "holdout", lambda: train_folds(_features(spark, data_dir), HOLDOUT))
+    """The held-out-week models: the same fit the saved forecaster bundle holds."""
+    return forecaster_bundle(spark, data_dir)[1]
 
 
 def cv_models(spark: SparkSession, data_dir: str) -> list[FoldModels]:
