@@ -253,3 +253,26 @@ def test_text_parsing(spark):
     assert got[1].customer_id is None and got[1].purchased_this_week is None and got[1].grade_name is None
     assert got[1].week_start == D(2024, 3, 4) and got[1].customer_created_at == dt.datetime(2021, 6, 1, 8, 30, 0, 500000)
     assert "extra" not in parse_panel_text(df).columns and len(got) == 2
+
+
+def test_approximate_auc_with_a_heavy_tied_score(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        if i % 2:
+            rows.append((rnd.random() < 0.3, 0.0))
+        else:
+            s = rnd.random()
+            rows.append((rnd.random() < s, s))
+    rows = [(int(y), s) for y, s in rows]
+    pos = sorted(s for y, s in rows if y == 1)
+    neg = sorted(s for y, s in rows if y == 0)
+    import bisect
+
+    u = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+    brute = u / (len(pos) * len(neg))
+    df = spark.createDataFrame(rows, "y int, s double")
+    assert metrics.roc_auc(df, "y", "s").first().auc == pytest.approx(brute)
+    assert abs(metrics.roc_auc(df, "y", "s", exact=False).first().auc - brute) <= 0.005

@@ -17,12 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _score_buckets(counts: DataFrame, score: str, n_buckets: int, rel_error: float) -> DataFrame:
-    """Add a range bucket column from approximate quantiles of the scores."""
+def _score_buckets(
+    counts: DataFrame, score: str, n_buckets: int, rel_error: float, sample_of: DataFrame | None = None
+) -> DataFrame:
+    """Add a range bucket column cut at approximate quantiles of the scores.
+
+    Quantiles come from ``sample_of`` (row-level scores, so buckets hold
+    equal shares of rows) when given, else from the distinct scores of
+    ``counts`` (equal shares of work).
+    """
     if n_buckets <= 1:
         return counts.withColumn("_bucket", F.lit(0.0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = counts.approxQuantile(score, probs, rel_error)
+    source = sample_of if sample_of is not None else counts
+    cuts = source.approxQuantile(score, probs, rel_error)
     splits = sorted(set(float(c) for c in cuts if c is not None))
     splits = [float("-inf"), *splits, float("inf")]
     if len(splits) < 3:
@@ -37,21 +45,29 @@ def roc_auc(
     score: str,
     groups: list[str] | None = None,
     exact: bool = True,
-    n_buckets: int = 256,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """AUC per group over rows with non-null label and score.
 
     Returns ``groups + [n_pos, n_neg, auc]``; ``auc`` is null when a group
-    has only one class.  With ``exact=False`` each bucket counts as one tie,
-    which bounds the error by half the largest share of negatives in a bucket.
+    has only one class.  With ``exact=False`` each equal-frequency bucket
+    counts as one tie, which moves the result by at most about
+    ``1.5 / n_buckets`` (1024 buckets by default).
     """
     groups = list(groups or [])
+    n_buckets = n_buckets or (256 if exact else 1024)
     rows = df.filter(F.col(label).isNotNull() & F.col(score).isNotNull())
     counts = rows.groupBy(*groups, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
-    bucketed = _score_buckets(counts, "_s", n_buckets, 0.5 / max(n_buckets, 1))
+    if exact:
+        bucketed = _score_buckets(counts, "_s", n_buckets, 0.5 / max(n_buckets, 1))
+    else:
+        # Equal-frequency buckets: treating a bucket as one tie then moves the
+        # result by at most about 1.5 / n_buckets.
+        scores = rows.select(F.col(score).cast("double").alias("_s"))
+        bucketed = _score_buckets(counts, "_s", n_buckets, 0.25 / max(n_buckets, 1), sample_of=scores)
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(
         F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
     )
