@@ -151,3 +151,25 @@ def test_other_quantity_objectives(spark, trained, scratch, objective):
     b = predict_quantity(again, matrix, "q").orderBy(spec.ID).select("q").collect()
     assert a == b
     assert all(r.q is not None for r in a)
+
+
+def test_tree_prefix_equals_shorter_fit(spark, trained):
+    from pyspark.ml.classification import GBTClassifier
+
+    from weekcast.models.design import fit_design, to_matrix
+    from weekcast.models.training import SizedClassifier
+
+    features, _ = trained
+    inputs = spec.model_input_cols()
+    design = fit_design(features, inputs)
+    matrix = to_matrix(design, features, inputs, [spec.ID, spec.TARGET_P1]).filter(
+        F.col(spec.TARGET_P1).isNotNull()
+    )
+
+    def fit(n):
+        return GBTClassifier(labelCol=spec.TARGET_P1, maxIter=n, maxDepth=3, seed=5, subsamplingRate=0.8,
+                             featureSubsetStrategy="0.8").fit(matrix)
+
+    prefix = SizedClassifier(fit(8), 5).probability(matrix, "p").orderBy(spec.ID).collect()
+    short = SizedClassifier(fit(5), 5).probability(matrix, "p").orderBy(spec.ID).collect()
+    assert max(abs(a.p - b.p) for a, b in zip(prefix, short)) < 1e-12

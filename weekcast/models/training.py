@@ -126,39 +126,66 @@ def positive_weight_of(rows: DataFrame, label: str) -> tuple[int, int, float]:
     return pos, neg, (max(1.0, neg / pos) if pos > 0 else 1.0)
 
 
+@dataclass
+class SizedClassifier:
+    """A fitted MLlib boosted-tree classifier used with its first ``rounds`` trees.
+
+    MLlib seeds round ``m`` with ``seed + m``, so the first ``k`` trees of a
+    longer fit are exactly the trees a fit of ``k`` rounds would build; the
+    validation-chosen size is applied by summing those trees instead of
+    fitting again.
+    """
+
+    model: GBTClassificationModel
+    rounds: int
+
+    @property
+    def trees(self) -> list:
+        return self.model.trees[: self.rounds]
+
+    def probability(self, df: DataFrame, out: str) -> DataFrame:
+        tmp = f"_p_{out}"
+        if self.rounds >= self.model.getNumTrees:
+            m = self.model.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(tmp)
+            return m.transform(df).withColumn(out, vector_to_array(F.col(tmp))[1]).drop(tmp)
+        margin = F.lit(0.0)
+        scored = df
+        parts = []
+        for i, (tree, weight) in enumerate(zip(self.trees, self.model.treeWeights[: self.rounds])):
+            col = f"_t{i}_{out}"
+            scored = tree.copy().setFeaturesCol(FEATURES).setPredictionCol(col).transform(scored)
+            margin = margin + F.lit(float(weight)) * F.col(col)
+            parts.append(col)
+        # MLlib's logistic loss: p = 1 / (1 + exp(-2 * margin)).
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+        return scored.withColumn(out, prob.cast("double")).drop(*parts)
+
+
 def fit_classifier(
     train: DataFrame, valid: DataFrame | None, label: str, params: ClassifierParams, seed: int, max_bins: int
-) -> tuple[GBTClassificationModel, list[float], int]:
+) -> tuple[SizedClassifier, list[float], int]:
     """Weighted MLlib classifier sized on validation log-loss."""
     _, _, weight = positive_weight_of(train, label)
     tr = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(weight)).otherwise(F.lit(1.0)))
     has_valid = valid is not None and not valid.isEmpty()
     rounds = params.max_rounds if has_valid else params.rounds_without_validation
-
-    def make(n: int) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=FEATURES, labelCol=label, weightCol="_w", maxIter=n,
-            stepSize=params.learning_rate, maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_instances_per_node, maxBins=max_bins,
-            subsamplingRate=params.subsampling_rate,
-            featureSubsetStrategy=str(params.feature_fraction), seed=seed,
-        )
-
-    model = make(rounds).fit(tr)
+    model = GBTClassifier(
+        featuresCol=FEATURES, labelCol=label, weightCol="_w", maxIter=rounds,
+        stepSize=params.learning_rate, maxDepth=params.max_depth,
+        minInstancesPerNode=params.min_instances_per_node, maxBins=max_bins,
+        subsamplingRate=params.subsampling_rate,
+        featureSubsetStrategy=str(params.feature_fraction), seed=seed,
+    ).fit(tr)
     curve: list[float] = []
-    best = rounds
+    best = model.getNumTrees
     if has_valid:
         curve = [float(x) for x in model.evaluateEachIteration(valid.withColumn("_w", F.lit(1.0)))]
         best, _ = choose_rounds(curve, params.patience, params.max_rounds)
-        if best < rounds:
-            model = make(best).fit(tr)
-    return model, curve, best
+    return SizedClassifier(model, best), curve, best
 
 
-def classifier_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    tmp = f"_p_{out}"
-    m = model.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(tmp)
-    return m.transform(df).withColumn(out, vector_to_array(F.col(tmp))[1]).drop(tmp)
+def classifier_probability(model: SizedClassifier, df: DataFrame, out: str) -> DataFrame:
+    return model.probability(df, out)
 
 
 # -- per fold -----------------------------------------------------------------

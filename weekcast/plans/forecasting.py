@@ -20,7 +20,15 @@ from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
 from weekcast.models import bundle as bundles
 from weekcast.models.boosting import Booster
-from weekcast.models.training import QUICK_CONFIG, FoldModels, TrainConfig, fold_filters, score_fold, train_folds
+from weekcast.models.training import (
+    QUICK_CONFIG,
+    FoldModels,
+    SizedClassifier,
+    TrainConfig,
+    fold_filters,
+    score_fold,
+    train_folds,
+)
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
 from weekcast.plans.train_features import build_train_features
 from weekcast.session import work_dir
@@ -339,8 +347,11 @@ def model_importances(fm: FoldModels, feature_names: list[str]) -> list[tuple[st
             for tree in model.trees:
                 for i, v in enumerate(tree.featureImportances.toArray()):
                     total[i] += float(v)
-        elif hasattr(model, "featureImportances"):
-            total = [float(v) for v in model.featureImportances.toArray()]
+        elif isinstance(model, SizedClassifier):
+            total = [0.0] * len(feature_names)
+            for tree in model.trees:
+                for i, v in enumerate(tree.featureImportances.toArray()):
+                    total[i] += float(v)
         else:
             continue
         norm = sum(total) or 1.0
