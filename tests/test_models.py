@@ -173,3 +173,30 @@ def test_tree_prefix_equals_shorter_fit(spark, trained):
     prefix = SizedClassifier(fit(8), 5).probability(matrix, "p").orderBy(spec.ID).collect()
     short = SizedClassifier(fit(5), 5).probability(matrix, "p").orderBy(spec.ID).collect()
     assert max(abs(a.p - b.p) for a, b in zip(prefix, short)) < 1e-12
+
+
+def test_bundle_loads_default_names_without_model_list(spark, trained, scratch):
+    import shutil
+
+    features, folds = trained
+    names = spec.model_input_cols()
+    src, dst = f"{scratch}/listed", f"{scratch}/unlisted"
+    manifest = bundles.save_bundle(spark, src, folds, names)
+    shutil.copytree(src, dst, ignore=shutil.ignore_patterns("manifest.json"))
+    bundles.write_json(spark, {**manifest, "model_files": {}}, f"{dst}/manifest.json")
+    _, listed = bundles.load_bundle(spark, src)
+    _, unlisted = bundles.load_bundle(spark, dst)
+    rows = align_features(
+        build_scoring_features(
+            features.filter(F.col(spec.WEEK) == F.lit(START + dt.timedelta(days=7 * (N_WEEKS - 1)))).select(
+                F.concat(F.col(spec.ID), F.lit("_n")).alias(spec.ID), (F.col(spec.WEEK) + F.lit(7)).alias(spec.WEEK),
+                *[c for c in spec.SCORING_COLS if c not in (spec.ID, spec.WEEK)],
+            ),
+            history_state(features),
+        ),
+        names,
+        train_feature_types(),
+    )
+    a = sorted(map(tuple, score_with_folds(listed, rows, names).collect()))
+    b = sorted(map(tuple, score_with_folds(unlisted, rows, names).collect()))
+    assert a == b and len(a) == N_PAIRS
