@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.session import materialize
+from weekcast.llm.tables import stored
 
 
 def _state(links: DataFrame) -> tuple:
@@ -22,7 +22,7 @@ def connected(links: DataFrame) -> DataFrame:
     node with itself is ignored.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = materialize(links, "links"), None
+    links, before = stored(links, "links"), None
     while (now := _state(links)) != before:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,6 +30,6 @@ def connected(links: DataFrame) -> DataFrame:
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = materialize(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
+        links = stored(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
     roots = links.select(F.col("b").alias("doc_id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).unionByName(roots)

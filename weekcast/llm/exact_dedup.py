@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import SPACE, table, texts
-from weekcast.session import materialize
+from weekcast.llm.tables import SPACE, stored, table, texts
 
 #: Entries of the sketch: it misses no digest with more than about 4 / TRACKED of all rows.
 TRACKED = 16_384
@@ -46,7 +45,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     without any id, with a null ``keep_id``. An empty table gives an empty one.
     """
     text = F.regexp_replace("text", f"{SPACE}+", " ")
-    digests = materialize(texts(docs).select("doc_id", F.sha2(text, 256).alias("text_sha256")), "digests")
+    digests = stored(texts(docs).select("doc_id", F.sha2(text, 256).alias("text_sha256")), "digests")
     sketch = digests.agg(F.expr(f"approx_top_k(text_sha256, {WINNERS}, {TRACKED})").alias("top"))
     candidates = sketch.select(F.explode("top.item").alias("text_sha256"))
     winners = (

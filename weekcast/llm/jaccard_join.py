@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.components import connected
-from weekcast.llm.tables import table, texts
+from weekcast.llm.tables import stored, table, texts
 from weekcast.llm.word_hashes import WordHasher, mix, sequences
-from weekcast.session import materialize
 
 #: N-grams that one task compares at once, 8 bytes each.
 TASK_NGRAMS = 1_000_000
@@ -122,7 +121,7 @@ def _coarse_regions(sketches: DataFrame) -> DataFrame:
     parts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Ranges over slice and document cut the rows of a very common slice too.
     ordered = slices.repartitionByRange(parts, "slice", "doc_id").sortWithinPartitions("slice", "doc_id")
-    found = materialize(ordered.mapInArrow(_neighbours, "a long, b long, edge long").distinct(), "slices")
+    found = stored(ordered.mapInArrow(_neighbours, "a long, b long, edge long").distinct(), "slices")
     ends = found.where("edge IS NOT NULL").groupBy("edge").agg(F.min("a").alias("low"), F.collect_set("a").alias("all"))
     across = ends.select(F.col("low").alias("a"), F.explode("all").alias("b"))  # at most two rows per task
     return connected(found.where("edge IS NULL").select("a", "b").unionByName(across))
@@ -238,8 +237,8 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
         if depth == CUTS:
             parts.append(_blocks(large))
             break
-        large = materialize(large, "region")
-        cut = materialize(_weighed(_cut(large, radius, depth)), "cut")
+        large = stored(large, "region")
+        cut = stored(_weighed(_cut(large, radius, depth)), "cut")
         # Where the pieces together take over half the comparisons of the whole, pivots don't separate.
         work = cut.select("parent", "region", "weight").distinct().groupBy("parent").agg(F.sum(F.col("weight") * F.col("weight")).alias("work"))
         split = large.join(work.withColumnRenamed("parent", "region"), "region", "left")
@@ -267,7 +266,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     """
     docs = texts(docs).where("doc_id IS NOT NULL")
     schema = "doc_id long, n_shingles long, set_key binary, slices array<long>"
-    sketches = materialize(docs.mapInArrow(_sketches(width, percent, lower), schema), "sketches")
+    sketches = stored(docs.mapInArrow(_sketches(width, percent, lower), schema), "sketches")
     filled, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     distinct = filled.join(first, "set_key")

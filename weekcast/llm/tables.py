@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.session import materialize
+
 #: White space that separates words, lines excepted, as a character class.
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -19,3 +23,22 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         F.col(f"`{id_col}`").cast("long").alias("doc_id"),
         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"),
     )
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, also where lambdas inside ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``materialize``, after which the shuffle files behind ``df`` are removed at once.
+
+    A job of several steps then needs disk for its largest step only.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(key, before)

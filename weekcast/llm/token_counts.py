@@ -20,8 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import table, texts
-from weekcast.session import materialize
+from weekcast.llm.tables import stored, table, texts
 
 #: How a byte-level pre-tokenizer splits text.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -137,7 +136,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     specials, docs = special_strings(spec), texts(docs)
     seen = docs.select("text").mapInArrow(_vocabulary(specials), "pretoken string, times long")
     distinct = seen.groupBy("pretoken").agg(F.sum("times").alias("times"))
-    counted = materialize(distinct.mapInArrow(_pieces(spec), "pretoken string, times long, pieces long"), "pretokens")
+    counted = stored(distinct.mapInArrow(_pieces(spec), "pretoken string, times long, pieces long"), "pretokens")
     total = counted.agg(F.sum("times")).first()[0] or 0
     is_common = F.col("times") >= max(2.0, COMMON_SHARE * total)
     common = counted.where(is_common).select("pretoken", "pieces").toPandas()
