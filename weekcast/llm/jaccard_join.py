@@ -281,6 +281,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     )
 
 
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the rows whose near duplicates have a smaller ``doc_id``; all columns stay."""
+    later = near_duplicates(docs, width, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(stored(later, "later"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return near_duplicates(table(spark, data_dir, "documents"), width=3, percent=90)

@@ -66,25 +66,29 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` its text without boilerplate lines: ``doc_id``, ``n_lines``, ``n_dropped``, ``text``.
+    """``docs`` with its ``text`` freed of boilerplate lines, and the columns ``n_lines`` and ``n_dropped``.
 
     Lines end at a line feed; those under five tokens always stay, and so does
-    the order of the lines. Null texts count as empty and have one empty line.
-    Rows that repeat an id lose the lines of any of them. An empty table gives
-    an empty one.
+    the order of the lines. A text that loses nothing stays as it is, also a
+    null one, which counts as one empty line. Rows that repeat an id lose the
+    lines of any of them. Other columns are kept, except those of the two
+    names above, which are replaced. An empty table gives an empty one.
     """
     gone = boilerplate_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    gone = stored(gone, "gone")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("gone", i))
-    return texts(docs).join(gone, "doc_id", "left").select(
-        "doc_id",
-        F.size(lines).alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("n_dropped"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-    )
+    gone = stored(gone, "gone").select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    kept = F.filter(lines, lambda x, i: ~F.array_contains("_gone", i))
+    hit = F.col("_gone").isNotNull()
+    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    return joined.withColumns(
+        {
+            "text": F.when(hit, F.array_join(kept, "\n")).otherwise(F.col("text")),
+            "n_lines": F.size(lines),
+            "n_dropped": F.when(hit, F.size(lines) - F.size(kept)).otherwise(0),
+        }
+    ).drop("_gone", "_gone_id")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without their boilerplate lines."""
-    return without_boilerplate(table(spark, data_dir, "documents"))
+    return without_boilerplate(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")

@@ -165,6 +165,21 @@ def quality_scores(docs: DataFrame, field: LineField) -> DataFrame:
     return texts(docs).mapInArrow(_scored(field), "doc_id long, score double")
 
 
+def _good(field: LineField, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [x or "" for x in batch.column(batch.schema.get_field_index("text")).to_pylist()]
+            scores = [field.scores(*_stacked(own[i : i + 500])) for i in range(0, len(own), 500)]
+            yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= least))
+
+    return run
+
+
+def good_documents(docs: DataFrame, field: LineField, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores ``least`` or more; nothing is shuffled."""
+    return docs.mapInArrow(_good(field, least), docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents; those of one fold in four teach nothing and show how good the scores are."""
     docs, held_out = table(spark, data_dir, "documents"), fold(4) == 2
