@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.components import connected
-from weekcast.llm.tables import stored, table, texts
+from weekcast.llm.tables import let, stored, table, texts
 from weekcast.llm.word_hashes import WordHasher, mix, sequences
 
 #: N-grams that one task compares at once, 8 bytes each.
-TASK_NGRAMS = 1_000_000
+TASK_NGRAMS = 3_000_000
 #: Pivots of a region that is cut, on average.
 PIVOTS = 12
-#: Cuts of a region before its documents are compared block by block.
+#: Cuts of a large region before its documents are compared block by block.
 CUTS = 3
 #: Ratio of the largest to the smallest set size in a size band.
 BAND = 1.5
@@ -116,15 +116,25 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _coarse_regions(sketches: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` of the documents that share a slice with another one."""
+    """``(doc_id, component)`` of the documents that share slices with another one.
+
+    Sets that link share over a third of their slices, give or take chance. A
+    pair that meets in a fortieth of them or less holds a common passage, and
+    would only chain unrelated documents into one region.
+    """
     slices = sketches.select(F.explode("slices").alias("slice"), "doc_id")
     parts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Ranges over slice and document cut the rows of a very common slice too.
     ordered = slices.repartitionByRange(parts, "slice", "doc_id").sortWithinPartitions("slice", "doc_id")
-    found = stored(ordered.mapInArrow(_neighbours, "a long, b long, edge long").distinct(), "slices")
-    ends = found.where("edge IS NOT NULL").groupBy("edge").agg(F.min("a").alias("low"), F.collect_set("a").alias("all"))
-    across = ends.select(F.col("low").alias("a"), F.explode("all").alias("b"))  # at most two rows per task
-    return connected(found.where("edge IS NULL").select("a", "b").unionByName(across))
+    met = ordered.mapInArrow(_neighbours, "a long, b long, edge long").groupBy("a", "b", "edge").agg(F.count("*").alias("times"))
+    met = stored(met, "slices")
+    ends = met.where("edge IS NOT NULL").groupBy("edge").agg(F.min("a").alias("a"), F.collect_set("a").alias("all"))
+    across = ends.select("a", F.explode("all").alias("b"), F.lit(1).cast("long").alias("times"))  # two rows per task at most
+    pairs = met.where("edge IS NULL").select("a", "b", "times").unionByName(across).groupBy("a", "b").agg(F.sum("times").alias("times"))
+    sizes = sketches.select("doc_id", F.size("slices").alias("size"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")), side)
+    return connected(pairs.where(F.col("times") * 40 >= F.least("size_a", "size_b")).select("a", "b"))
 
 
 def _ngrams(width: int, lower: bool):
@@ -143,8 +153,8 @@ def _weighed(members: DataFrame) -> DataFrame:
     return members.join(weights, "region")
 
 
-def _cut(large: DataFrame, radius: float, depth: int) -> DataFrame:
-    """Voronoi regions around pivots; a document joins each region that may hold a partner of it."""
+def _regions_around_pivots(large: DataFrame, radius: float, depth: int) -> DataFrame:
+    """The Voronoi regions that each document joins: its nearest pivot's, and any other that may hold a partner of it."""
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(depth)), F.greatest(F.lit(1), (F.col("docs") / PIVOTS).cast("long"))) == 0
     pivots = large.where(chosen).groupBy("region").agg(F.collect_list(F.struct("doc_id", "ngrams")).alias("pivots"))
 
@@ -152,11 +162,12 @@ def _cut(large: DataFrame, radius: float, depth: int) -> DataFrame:
         shared = F.size(F.array_intersect("ngrams", pivot["ngrams"]))
         return F.struct((1 - shared / (F.size("ngrams") + F.size(pivot["ngrams"]) - shared)).alias("far"), pivot["doc_id"].alias("pivot"))
 
-    near = large.join(pivots, "region").withColumn("near", F.transform("pivots", distance)).drop("pivots")
-    border = F.array_min("near")["far"] + 2 * radius + 1e-9
-    return near.withColumn("border", border).select(
-        F.explode(F.filter("near", lambda x: x["far"] <= F.col("border"))["pivot"]).alias("pivot"), "region", "doc_id", "ngrams"
-    ).select(F.xxhash64("region", "pivot", F.lit(depth)).alias("region"), F.col("region").alias("parent"), "doc_id", "ngrams")
+    def within(near):
+        return F.filter(near, lambda x: x["far"] <= F.array_min(near)["far"] + 2 * radius + 1e-9)["pivot"]
+
+    near = large.join(pivots, "region").select("region", "doc_id", F.size("ngrams").alias("own"), let(F.transform("pivots", distance), within).alias("near"))
+    near = near.select(F.col("region").alias("parent"), "doc_id", "own", F.explode("near").alias("pivot"))
+    return near.select("parent", F.xxhash64("parent", "pivot", F.lit(depth)).alias("region"), "doc_id", "own")
 
 
 def _blocks(large: DataFrame) -> DataFrame:
@@ -177,25 +188,22 @@ def region_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[t
     n, sizes, radius = len(ids), np.array([len(x) for x in sets]), 1 - percent / 100 + 1e-9
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
+    holders = np.repeat(np.arange(n), sizes)[np.argsort(codes, kind="stable")]  # documents by n-gram
+    ends = np.cumsum(np.bincount(codes))
     group, pivots, links = np.arange(n), [], []
-    marked = np.zeros(codes.max() + 1, np.bool_)
     for p in range(n - 1):
         open_ = (group != group[p]) & (np.minimum(sizes, sizes[p]) * 100 >= percent * np.maximum(sizes, sizes[p]))
         for far in pivots:
             open_ &= np.abs(far - far[p]) <= radius
-        rest = np.flatnonzero(open_)
-        if not len(rest):
+        if not open_.any():
             continue
         own = codes[starts[p] : starts[p + 1]]
-        marked[own] = True
-        if len(pivots) < PIVOTS and n > 8:
-            rest = np.arange(n)
-            shared = np.add.reduceat(marked[codes], starts[:-1], dtype=np.int64)
+        counts = ends[own] - np.where(own > 0, ends[own - 1], 0)
+        places = np.arange(counts.sum()) + np.repeat(ends[own] - np.cumsum(counts), counts)
+        shared = np.bincount(holders[places], minlength=n)
+        if len(pivots) < PIVOTS:
             pivots.append(1 - shared / (sizes + sizes[p] - shared))
-        else:
-            shared = np.array([np.count_nonzero(marked[codes[starts[x] : starts[x + 1]]]) for x in rest])
-        marked[own] = False
-        for x in rest[100 * shared >= percent * (sizes[rest] + sizes[p] - shared)]:
+        for x in np.flatnonzero(open_ & (100 * shared >= percent * (sizes + sizes[p] - shared))):
             if group[x] != group[p]:
                 links.append((ids[p], ids[x]))
                 group[group == group[x]] = group[p]
@@ -226,27 +234,24 @@ def _joined(percent: int):
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
     """Links within regions (``region``, ``doc_id``, ``ngrams``), however large the regions are."""
-    parts, radius = [], 1 - percent / 100
-    members = _weighed(members)
+    members, radius = _weighed(members), 1 - percent / 100
     fits = F.col("weight") <= TASK_NGRAMS
-    parts.append(members.where(fits).select("region", "doc_id", "ngrams"))
-    large = members.where(~fits)
-    for depth in range(CUTS + 1):
+    parts = [members.where(fits).select("region", "doc_id", "ngrams")]
+    large = stored(members.where(~fits), "large")
+    for depth in range(CUTS):
         if large.isEmpty():
             break
-        if depth == CUTS:
-            parts.append(_blocks(large))
-            break
-        large = stored(large, "region")
-        cut = stored(_weighed(_cut(large, radius, depth)), "cut")
+        cut = stored(_regions_around_pivots(large, radius, depth), "cut")
+        pieces = cut.groupBy("parent", "region").agg(F.sum("own").alias("weight"), F.count("*").alias("docs"))
         # Where the pieces together take over half the comparisons of the whole, pivots don't separate.
-        work = cut.select("parent", "region", "weight").distinct().groupBy("parent").agg(F.sum(F.col("weight") * F.col("weight")).alias("work"))
-        split = large.join(work.withColumnRenamed("parent", "region"), "region", "left")
-        whole = split.where("work IS NULL OR work > 0.5 * weight * weight").drop("work")
-        parts.append(_blocks(whole))
-        cut = cut.join(whole.select(F.col("region").alias("parent")).distinct(), "parent", "left_anti").drop("parent")
-        parts.append(cut.where(fits).select("region", "doc_id", "ngrams"))
-        large = cut.where(~fits)
+        work = pieces.groupBy(F.col("parent").alias("region")).agg(F.sum(F.col("weight") * F.col("weight")).alias("work"))
+        judged = large.join(work, "region", "left").withColumn("whole", F.expr("work IS NULL OR work > 0.5 * weight * weight"))
+        parts.append(_blocks(judged.where("whole")))
+        split = judged.where("NOT whole").select(F.col("region").alias("parent"), "doc_id", "ngrams")
+        split = split.join(cut.drop("own"), ["parent", "doc_id"]).join(pieces, ["parent", "region"]).drop("parent")
+        parts.append(split.where(fits).select("region", "doc_id", "ngrams"))
+        large = stored(split.where(~fits), "large")
+    parts.append(_blocks(large))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
