@@ -28,9 +28,7 @@ def odd_dir(data_root):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="weekcast-ckpt-"))
+    session = build_session(master="local[4]", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="weekcast-ckpt-"))
     yield session
     session.stop()
 

@@ -276,3 +276,13 @@ def test_approximate_auc_with_a_heavy_tied_score(spark):
     df = spark.createDataFrame(rows, "y int, s double")
     assert metrics.roc_auc(df, "y", "s").first().auc == pytest.approx(brute)
     assert abs(metrics.roc_auc(df, "y", "s", exact=False).first().auc - brute) <= 0.005
+
+
+def test_asof_join_compares_times_in_their_common_type(spark):
+    left = spark.createDataFrame([(1, 5.1, i) for i in range(300)] + [(1, 5.1 + i, 300 + i) for i in range(300)], "k int, t double, tag int")
+    right = spark.createDataFrame([(1, 5.0, "a"), (1, 5.7, "b")], "k int, rt double, v string")
+    got = {r.tag: r.v for r in asof_join_backward(left, right, ["k"], "t", "rt").collect()}
+    assert got[0] == "a" and got[300] == "a" and got[301] == "b" and len(got) == 600
+    days = spark.sql("SELECT 1 AS k, DATE'2024-03-04' AS t, 1 AS tag")
+    moments = spark.sql("SELECT 1 AS k, TIMESTAMP'2024-03-03 10:00:00' AS rt, 'x' AS v UNION ALL SELECT 1, TIMESTAMP'2024-03-04 00:00:01', 'y'")
+    assert asof_join_backward(days, moments, ["k"], "t", "rt").first().v == "x"

@@ -95,3 +95,18 @@ def test_feature_cache_fallbacks(spark, scratch):
     other = spec.FeatureConfig(windows=(2, 4))
     choose_history(spark, cache, rebuild, other)
     assert rebuilt == [1]
+
+
+def test_predictions_keep_awkward_ids(spark, scratch):
+    ids = [" a ", "b\nc", 'q"x', "back\\slash\\", "x,y", "\ttab"]  # made up for the test
+    rows = spark.createDataFrame([(x, 0.5, None, 1.0, 2.0) for x in ids], "ID string, " + ", ".join(f"{c} double" for c in spec.PREDICTION_COLS[1:]))
+    write_predictions_csv(rows, scratch + "/p.csv")
+    back = read_predictions_csv(spark, scratch + "/p.csv").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_cells_lose_all_white_space_around_them(spark):
+    from weekcast.sources.csv_scan import parse_double, parse_integer, parse_text
+
+    row = spark.createDataFrame([("\t42\n", "3.5\t", " \t ")], "a string, b string, c string")
+    assert tuple(row.select(parse_integer("a"), parse_double("b"), parse_text("c")).first()) == (42, 3.5, None)

@@ -104,6 +104,7 @@ def test_booster_save_load(spark, trained, scratch):
 
 def test_choose_rounds():
     assert choose_rounds([3.0, 2.0, 2.5, 2.4], patience=2, max_rounds=10) == (2, True)
+    assert choose_rounds([3.0, 2.0, 2.5, 2.4, 1.0], patience=2, max_rounds=10) == (2, True)
     assert choose_rounds([3.0, 2.0, 2.5], patience=2, max_rounds=10) == (2, False)
     assert choose_rounds([3.0, 3.0, 3.0], patience=5, max_rounds=3) == (1, True)
     assert choose_rounds([5.0, 4.0, 3.0], patience=1, max_rounds=100) == (3, False)

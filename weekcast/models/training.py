@@ -240,7 +240,9 @@ def fit_quantity(train: DataFrame, valid: DataFrame | None, label: str, cfg: Tra
             featuresCol=FEATURES, labelCol=label, family=objective, maxIter=25, regParam=1e-3
         )
         glm = glm.setLink("log") if objective == "poisson" else glm.setVariancePower(1.5).setLinkPower(0.0)
-        return glm.fit(train.filter(F.col(label) >= 0))
+        if negative := train.filter(F.col(label) < 0).count():
+            raise ValueError(f"{negative} rows have a negative {label}, which a {objective} loss can't take")
+        return glm.fit(train)
     raise ValueError(f"unknown quantity objective {objective!r}")
 
 

@@ -12,6 +12,8 @@ to one row per distinct (group, score), with map-side combining.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def _score_buckets(
     probs = [i / n_buckets for i in range(1, n_buckets)]
     source = sample_of if sample_of is not None else counts
     cuts = source.approxQuantile(score, probs, rel_error)
-    splits = sorted(set(float(c) for c in cuts if c is not None))
+    splits = sorted(set(float(c) for c in cuts if c is not None and math.isfinite(c)))
     splits = [float("-inf"), *splits, float("inf")]
     if len(splits) < 3:
         return counts.withColumn("_bucket", F.lit(0.0))

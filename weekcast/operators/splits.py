@@ -104,8 +104,5 @@ def rolling_folds(panel: DataFrame, block: int = 6, folds: int = 3) -> DataFrame
 
 
 def label_rows_with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
-    """Each row once per fold it belongs to, with that fold's role.
-
-    ``folds`` has at most (distinct weeks x folds) rows, so it is broadcast.
-    """
-    return rows.join(F.broadcast(folds), spec.WEEK, "inner")
+    """Each row once per fold it belongs to, with that fold's role."""
+    return rows.join(folds, spec.WEEK, "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekcast.session import work_dir
 from weekcast.sources.panel import read_table
+from weekcast.sources.predictions_io import EXACT_TEXT
 from weekcast.sources.runlog import ARGS_SCHEMA
 
 METRICS = ["purchase_1w_mean_auc", "purchase_2w_mean_auc", "qty_1w_mean_mae", "qty_2w_mean_mae"]
@@ -60,7 +61,7 @@ def leaderboard(runs: DataFrame, top: int = 15, mae_weight: float = 0.01) -> Dat
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log flattened, ordered by start time and written as CSV."""
     flat = flatten_runs(read_table(spark, data_dir, "run_log")).orderBy("started_at_utc")
-    flat.write.option("header", True).csv(work_dir(spark, "runs") + "/summary.csv")
+    flat.write.options(**EXACT_TEXT).csv(work_dir(spark, "runs") + "/summary.csv")
     return flat
 
 

@@ -32,8 +32,14 @@ def build_session(
     app_name: str = "weekcast",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the package's settings."""
+    """Create (or reuse) a session with the package's settings.
+
+    ``checkpoint_dir`` is the folder, shared by all executors, for intermediate
+    tables.  It is used where neither the cluster's ``spark.checkpoint.dir``
+    nor an earlier call names one.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -42,6 +48,8 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -52,11 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir or pass build_session a checkpoint_dir")
     return root.rstrip("/")
 
 

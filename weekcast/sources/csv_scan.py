@@ -21,7 +21,8 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 
 
 def _cell(name: str) -> Column:
-    return F.trim(F.col(name).cast("string"))
+    """The cell without white space around it: spaces, tabs and line breaks."""
+    return F.regexp_replace(F.col(name).cast("string"), r"^\s+|\s+$", "")
 
 
 def parse_integer(name: str) -> Column:
@@ -55,8 +56,7 @@ def parse_timestamp(name: str) -> Column:
 
 def parse_text(name: str) -> Column:
     """Text keeps its original spelling; a blank cell is null."""
-    raw = F.col(name).cast("string")
-    return F.when(F.trim(raw) != "", raw)
+    return F.when(_cell(name) != "", F.col(name).cast("string"))
 
 
 def parse_as(name: str, data_type: T.DataType) -> Column:
