@@ -76,7 +76,7 @@ def _slice_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         salt = np.uint64(band << 40)
         out.append(mix((mixed[ends[filled + 1]] - mixed[ends[filled]]) ^ mix(filled.astype(np.uint64) + salt)))
         if len(filled) <= differ:
-            out.append(mix(grams[: n - -(-n * percent // 100) + 1] ^ mix(~salt)))
+            out.append(mix(grams[: n - -(-n * percent // 100) + 1] ^ mix(np.full(1, ~salt))))
     return np.concatenate(out)
 
 
@@ -91,8 +91,8 @@ def _sketches(width: int, percent: int, lower: bool):
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_key", "slices"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.array(np.diff(ends), pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["doc_id", "n_shingles", "set_key", "n_slices", "slices"],
             )
 
     return run
@@ -131,7 +131,7 @@ def _coarse_regions(sketches: DataFrame) -> DataFrame:
     ends = met.where("edge IS NOT NULL").groupBy("edge").agg(F.min("a").alias("a"), F.collect_set("a").alias("all"))
     across = ends.select("a", F.explode("all").alias("b"), F.lit(1).cast("long").alias("times"))  # two rows per task at most
     pairs = met.where("edge IS NULL").select("a", "b", "times").unionByName(across).groupBy("a", "b").agg(F.sum("times").alias("times"))
-    sizes = sketches.select("doc_id", F.size("slices").alias("size"))
+    sizes = sketches.select("doc_id", F.col("n_slices").alias("size"))
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")), side)
     return connected(pairs.where(F.col("times") * 40 >= F.least("size_a", "size_b")).select("a", "b"))
@@ -270,13 +270,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     by 64-bit hashes.
     """
     docs = texts(docs).where("doc_id IS NOT NULL")
-    schema = "doc_id long, n_shingles long, set_key binary, slices array<long>"
+    schema = "doc_id long, n_shingles long, set_key binary, n_slices int, slices array<long>"
     sketches = stored(docs.mapInArrow(_sketches(width, percent, lower), schema), "sketches")
     filled, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = filled.join(first, "set_key")
-    regions = _coarse_regions(distinct.where("doc_id = first_id"))
-    members = regions.withColumnRenamed("component", "region").join(docs, "doc_id").select("region", "doc_id", "text")
+    distinct = stored(filled.select("doc_id", "n_shingles", "set_key").join(first, "set_key").drop("set_key"), "sets")
+    regions = _coarse_regions(filled).withColumnRenamed("component", "region")
+    # Of equal sets the first stands for all, and a region with one set only has nothing to compare.
+    regions = regions.join(distinct.where("doc_id = first_id").select("doc_id"), "doc_id")
+    several = regions.groupBy("region").count().where("count > 1").select("region")
+    members = stored(regions.join(several, "region"), "members").join(docs, "doc_id").select("region", "doc_id", "text")
     links = _links(members.mapInArrow(_ngrams(width, lower), "region long, doc_id long, ngrams array<long>"), percent)
     linked = connected(links).select(F.col("doc_id").alias("first_id"), "component")
     return (
