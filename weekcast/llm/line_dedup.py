@@ -32,12 +32,14 @@ FITTING = 0.7
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines long enough to be judged, with their leaf and their document's signature."""
-    lines = F.split("text", "\n")
-    signature = F.array_min(F.transform(lines, lambda x: F.xxhash64(F.substring(x, 1, 20))))
+    # The signature needs a step of its own: beside the explode it would be computed again for every line.
+    signed = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    signature = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, 20))))
+    signed = signed.select("doc_id", signature.alias("signature"), "lines")
     tokens = F.split(F.trim("line"), " +")
     lead = F.transform(F.slice(F.col("tokens"), 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "<*>").otherwise(x))
     return (
-        docs.select("doc_id", signature.alias("signature"), F.posexplode(lines).alias("line_no", "line"))
+        signed.select("doc_id", "signature", F.posexplode("lines").alias("line_no", "line"))
         .withColumn("tokens", tokens)
         .where(F.size("tokens") >= LEAST_TOKENS)
         .select("doc_id", "signature", "line_no", F.xxhash64(F.size("tokens"), lead).alias("leaf"), "line")
@@ -61,8 +63,10 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     constant = F.when(F.col("top.count") * 2 >= F.col("lines"), F.col("top.token")).otherwise("<*>")
     templates = fields.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", constant.alias("token"))))["token"].alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda x, y: x == y), lambda x: x))
+    # Stored, one row per leaf, so that the lines of a very common leaf aren't dealt to one task by the join.
+    templates = stored(templates, "templates")
     fitting = stored(shared.join(templates, "leaf").where(same >= FITTING * F.size("tokens")).drop("tokens", "line"), "fitting")
-    return fitting.join(_recurring(fitting), "leaf").select("doc_id", "line_no", F.array_join("template", " ").alias("template"))
+    return fitting.join(stored(_recurring(fitting), "recurring"), "leaf").select("doc_id", "line_no", F.array_join("template", " ").alias("template"))
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
