@@ -2,6 +2,7 @@
 quantity every 2, 3 or 4 weeks, so the next purchase is predictable."""
 
 import datetime as dt
+import math
 from dataclasses import replace
 
 import pytest
@@ -122,6 +123,18 @@ def test_method_choice_is_strict(spark):
     assert got["2w"].two_stage_mae < got["2w"].direct_mae and got["2w"].use_two_stage is True
 
 
+def test_horizon_without_conditional_model_stays_direct(spark):
+    row = {c: 1.0 for c in (*spec.TARGET_COLS, *[f"{t}__pred" for t in spec.TARGET_COLS], "cond_2w__pred")}
+    got = {r.horizon: r for r in method_choice(spark.createDataFrame([row])).collect()}
+    assert got["1w"].two_stage_mae is None and got["1w"].use_two_stage is False
+    assert got["2w"].two_stage_mae == pytest.approx(math.e - 2)
+
+
+def test_two_stage_needs_one_fold():
+    with pytest.raises(ValueError, match="single fold"):
+        replace(CONFIG, cv_folds=3)
+
+
 def test_auc_of_planted_scores(spark, trained):
     features, folds = trained
     scored = features.select(spec.TARGET_P1, F.col("roll4_purch_rate").alias("s"))

@@ -60,6 +60,10 @@ class TrainConfig:
     # "huber", "poisson" or "tweedie".
     qty_objective: str = "regression_l1"
 
+    def __post_init__(self):
+        if self.two_stage and self.cv_folds > 1:
+            raise ValueError("two-stage quantities need a single fold: their method is chosen on one validation block")
+
 
 # A small round budget for interactive runs and checks on laptop-sized data.
 QUICK_CONFIG = TrainConfig(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +161,15 @@ def two_stage_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def method_choice(scored: DataFrame, cond_log1p: bool = True) -> DataFrame:
-    """Per horizon: MAE of direct and two-stage quantities, and the choice."""
+    """Per horizon: MAE of direct and two-stage quantities, and the choice.
+
+    A horizon without a conditional model (no buyers to learn from) has no
+    two-stage error and keeps the direct quantity.
+    """
     parts = []
     for h, (p_col, q_col) in spec.HORIZONS.items():
-        cond = F.col(f"cond_{h}__pred")
+        name = f"cond_{h}__pred"
+        cond = F.col(name) if name in scored.columns else F.lit(None).cast("double")
         two = floor_quantity(F.col(f"{p_col}__pred") * (F.expm1(cond) if cond_log1p else cond))
         direct = floor_quantity(F.col(f"{q_col}__pred"))
         parts.append(
@@ -266,9 +271,12 @@ def training_features(
 
 def train_and_save(
     spark: SparkSession, features: DataFrame, bundle_path: str, run_log_path: str, cfg: TrainConfig,
-    used_cache: bool = False,
+    used_cache: bool = False, run_id: str | None = None,
 ) -> list[FoldModels]:
-    """Fit all fold models, choose two-stage per horizon, save, and log the run."""
+    """Fit all fold models, choose two-stage per horizon, save, and log the run with its settings.
+
+    A run that is started again under the same ``run_id`` is logged once.
+    """
     started = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     folds = train_folds(features, cfg)
     use_two_stage = {}
@@ -284,8 +292,9 @@ def train_and_save(
     )
     record = spark.createDataFrame(
         [(
-            uuid.uuid4().hex[:12], started,
-            (cfg.val_weeks, cfg.cv_folds, cfg.seed, cfg.qty_objective, None, None, cfg.two_stage, used_cache),
+            run_id or uuid.uuid4().hex[:12], started,
+            (cfg.val_weeks, cfg.cv_folds, cfg.seed, cfg.qty_objective, json.dumps(asdict(cfg.purchase)),
+             json.dumps(asdict(cfg.quantity)), cfg.two_stage, used_cache),
             report["purchase_1w"]["mean"], report["purchase_2w"]["mean"],
             report["qty_1w"]["mean"], report["qty_2w"]["mean"],
             json.dumps(manifest["model_files"]), len(spec.model_input_cols(cfg.cfg)),
