@@ -149,7 +149,9 @@ def test_contamination(spark, docs):
     assert {(r.doc_id, r.item_id, r.start) for r in got} == {(900, 7, 2), (901, 7, 0), (903, 7, 0)} and len(got) == 3
 
 
-def test_boilerplate_lines(spark, rows):
+@pytest.mark.parametrize("in_tasks", [line_dedup.IN_TASKS, 0])
+def test_boilerplate_lines(spark, rows, in_tasks, monkeypatch):
+    monkeypatch.setattr(line_dedup, "IN_TASKS", in_tasks)
     own = [(i, t if t is None else f"{t}\nCopyright 20{i % 90 + 10} by the authors of page {i}\nok") for i, t in rows]
     copies = [(1000 + i, "this line is only in copies\nand so is this other line here") for i in range(40)]
     docs = spark.createDataFrame([(*x, "kept") for x in own + copies], "doc_id long, text string, n_lines string")

@@ -9,14 +9,17 @@ documents are dropped. All of it is made of DataFrame functions.
 Copies of a document repeat all its lines, and dropping those would lose the
 text itself. Documents therefore count by a signature of their lines, which
 copies and near copies share for the most part.
+
+Whether a line goes depends on the line and the templates alone. Templates are
+few, so each task gets them all and the texts stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import stored, table, texts
+from weekcast.llm.tables import in_steps, let, stored, table, texts
 
 #: Tokens a line needs to be judged: shorter ones recur by chance.
 LEAST_TOKENS = 5
@@ -28,6 +31,24 @@ DOCUMENTS = 10
 UNRELATED = 0.25
 #: Least share of a line's tokens that equal the template's.
 FITTING = 0.7
+#: Templates that every task gets at most, about 200 bytes each. Beyond that the dropped lines are joined to their documents.
+IN_TASKS = 100_000
+#: Groups of leaves in which a task looks a template up.
+GROUPS = 4_096
+
+
+def _tokens(line: Column) -> Column:
+    return F.split(F.trim(line), " +")
+
+
+def _leaf(tokens: Column) -> Column:
+    lead = F.transform(F.slice(tokens, 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "<*>").otherwise(x))
+    return F.xxhash64(F.size(tokens), lead)
+
+
+def _fits(tokens: Column, template: Column) -> Column:
+    same = F.size(F.filter(F.zip_with(tokens, template, lambda x, y: x == y), lambda x: x))
+    return same >= FITTING * F.size(tokens)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,13 +57,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     signed = docs.select("doc_id", F.split("text", "\n").alias("lines"))
     signature = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, 20))))
     signed = signed.select("doc_id", signature.alias("signature"), "lines")
-    tokens = F.split(F.trim("line"), " +")
-    lead = F.transform(F.slice(F.col("tokens"), 1, LEADING), lambda x: F.when(x.rlike("[0-9]"), "<*>").otherwise(x))
     return (
         signed.select("doc_id", "signature", F.posexplode("lines").alias("line_no", "line"))
-        .withColumn("tokens", tokens)
+        .withColumn("tokens", _tokens(F.col("line")))
         .where(F.size("tokens") >= LEAST_TOKENS)
-        .select("doc_id", "signature", "line_no", F.xxhash64(F.size("tokens"), lead).alias("leaf"), "line")
+        .select("doc_id", "signature", "line_no", _leaf(F.col("tokens")).alias("leaf"), "line")
     )
 
 
@@ -53,20 +72,54 @@ def _recurring(lines: DataFrame) -> DataFrame:
     return shared.where((F.col("unrelated") >= DOCUMENTS) & (F.col("unrelated") >= UNRELATED * F.col("times"))).select("leaf")
 
 
-def boilerplate_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``template`` of the lines that fit a template of unrelated documents."""
+@in_steps
+def boilerplate_templates(docs: DataFrame) -> DataFrame:
+    """``leaf`` and ``template`` (tokens, ``<*>`` for a variable field) of the lines that recur in unrelated documents."""
     lines = _lines(texts(docs))
-    shared = stored(lines.join(stored(_recurring(lines), "leaves"), "leaf"), "lines")
-    shared = shared.withColumn("tokens", F.split(F.trim("line"), " +"))
+    shared = stored(lines.join(stored(_recurring(lines), "leaves"), "leaf").drop("doc_id", "line_no"), "lines")
+    shared = shared.withColumn("tokens", _tokens(F.col("line")))
     counts = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     fields = counts.groupBy("leaf", "place").agg(F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("lines"))
     constant = F.when(F.col("top.count") * 2 >= F.col("lines"), F.col("top.token")).otherwise("<*>")
     templates = fields.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", constant.alias("token"))))["token"].alias("template"))
-    same = F.size(F.filter(F.zip_with("tokens", "template", lambda x, y: x == y), lambda x: x))
     # Stored, one row per leaf, so that the lines of a very common leaf aren't dealt to one task by the join.
     templates = stored(templates, "templates")
-    fitting = stored(shared.join(templates, "leaf").where(same >= FITTING * F.size("tokens")).drop("tokens", "line"), "fitting")
-    return fitting.join(stored(_recurring(fitting), "recurring"), "leaf").select("doc_id", "line_no", F.array_join("template", " ").alias("template"))
+    fitting = shared.join(templates, "leaf").where(_fits(F.col("tokens"), F.col("template"))).select("leaf", "signature")
+    return templates.join(_recurring(fitting), "leaf")
+
+
+def _lookup(templates: DataFrame) -> Column:
+    """All templates as one value: an array of ``GROUPS`` lists."""
+    group = F.pmod("leaf", F.lit(GROUPS)).cast("int").alias("group")
+    lists = templates.groupBy(group).agg(F.collect_list(F.struct("leaf", "template")).alias("own"))
+    places = templates.sparkSession.range(GROUPS).select(F.col("id").cast("int").alias("group"))
+    return places.join(lists, "group", "left").agg(F.sort_array(F.collect_list(F.struct("group", "own")))["own"]).scalar()
+
+
+def _split() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
+
+
+def _kept_in_place(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    def recurs(line: Column, lookup: Column) -> Column:
+        def known(tokens: Column) -> Column:
+            leaf = _leaf(tokens)
+            own = F.get(lookup, F.pmod(leaf, F.lit(GROUPS)).cast("int"))
+            fits = F.exists(own, lambda x: (x["leaf"] == leaf) & _fits(tokens, x["template"]))
+            return F.when(F.size(tokens) >= LEAST_TOKENS, F.coalesce(fits, F.lit(False))).otherwise(False)
+
+        return let(_tokens(line), known)
+
+    kept = let(F.col("_templates"), lambda lookup: F.filter(_split(), lambda line: ~recurs(line, lookup)))
+    return docs.withColumn("_templates", _lookup(templates)).withColumn("_kept", kept).drop("_templates")
+
+
+def _kept_by_join(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    lines = _lines(texts(docs)).join(templates, "leaf").where(_fits(_tokens(F.col("line")), F.col("template")))
+    gone = lines.groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
+    kept = F.filter(_split(), lambda x, i: ~F.array_contains("_gone", i))
+    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    return joined.withColumn("_kept", F.when(F.col("_gone").isNull(), _split()).otherwise(kept)).drop("_gone", "_gone_id")
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
@@ -74,23 +127,20 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
 
     Lines end at a line feed; those under five tokens always stay, and so does
     the order of the lines. A text that loses nothing stays as it is, also a
-    null one, which counts as one empty line. Rows that repeat an id lose the
-    lines of any of them. Other columns are kept, except those of the two
-    names above, which are replaced. An empty table gives an empty one.
+    null one, which counts as one empty line. Other columns are kept, except
+    those of the two names above, which are replaced. An empty table gives an
+    empty one.
     """
-    gone = boilerplate_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    gone = stored(gone, "gone").select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("_gone", i))
-    hit = F.col("_gone").isNotNull()
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
-    return joined.withColumns(
+    templates = boilerplate_templates(docs)
+    kept = (_kept_in_place if templates.count() <= IN_TASKS else _kept_by_join)(docs, templates)
+    n_dropped = F.size(_split()) - F.size("_kept")
+    return kept.withColumns(
         {
-            "text": F.when(hit, F.array_join(kept, "\n")).otherwise(F.col("text")),
-            "n_lines": F.size(lines),
-            "n_dropped": F.when(hit, F.size(lines) - F.size(kept)).otherwise(0),
+            "text": F.when(n_dropped > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")),
+            "n_lines": F.size(_split()),
+            "n_dropped": n_dropped,
         }
-    ).drop("_gone", "_gone_id")
+    ).drop("_kept")
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

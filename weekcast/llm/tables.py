@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.session import materialize
+from weekcast.session import work_dir
 
 #: White space that separates words, lines excepted, as a character class.
 SPACE = r"[\x20\x09-\x0D]"
+#: Rows of ids that are broadcast at most, some 20 bytes each.
+SMALL_ROWS = 1_000_000
+
+#: Folders that the running job has written its steps to.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,15 +37,44 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` of ids, marked for broadcast if they are few enough, so that the texts they are joined to stay in place."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``materialize``, after which the shuffle files behind ``df`` are removed at once.
+    """``df`` written to the shared checkpoint folder and read again; the shuffle files behind it are removed at once.
 
     A job of several steps then needs disk for its largest step only.
     """
-    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(key, "false")
-    conf.set(key, "true")
+    spark = df.sparkSession
+    key, path = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", work_dir(spark, name)
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     try:
-        return materialize(df, name)
+        df.write.parquet(path)
     finally:
-        conf.set(key, before)
+        spark.conf.set(key, before)
+    return spark.read.parquet(path)
+
+
+def in_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of ``job``, then remove the tables that it stored on its way."""
+
+    @wraps(job)
+    def run(*args, **options) -> DataFrame:
+        own: list[str] = []
+        token = _steps.set(own)
+        try:
+            result = job(*args, **options)
+        finally:
+            _steps.reset(token)
+        result, spark = stored(result, job.__name__), result.sparkSession
+        for path in own:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
