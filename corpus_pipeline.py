@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm import decontamination, jaccard_join, line_dedup, piece_tokenizer, quality
-from weekcast.llm.tables import stored, table
+from weekcast.llm.tables import small, stored, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     found = decontamination.contaminated(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(stored(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(found.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import stored
+from weekcast.llm.tables import in_steps, stored
 
 
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+@in_steps
 def connected(links: DataFrame) -> DataFrame:
     """``(doc_id, component)`` of every node of ``links`` (``a``, ``b``); a component is named by its smallest node.
 

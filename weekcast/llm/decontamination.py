@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import SPACE, let, stored, table, texts
+from weekcast.llm.tables import SPACE, in_steps, let, stored, table, texts
 
 #: Words in a sequence.
 WIDTH = 5
@@ -65,6 +65,7 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+@in_steps
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Items that documents contain: ``doc_id``, ``item_id``, ``start`` (word), ``similarity``.
 

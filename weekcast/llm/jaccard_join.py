@@ -14,7 +14,7 @@ go on excluding pairs by the triangle inequality.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.components import connected
-from weekcast.llm.tables import let, stored, table, texts
+from weekcast.llm.tables import in_steps, let, small, stored, table, texts
 from weekcast.llm.word_hashes import WordHasher, mix, sequences
 
 #: N-grams that one task compares at once, 8 bytes each.
@@ -148,11 +148,6 @@ def _ngrams(width: int, lower: bool):
     return run
 
 
-def _weighed(members: DataFrame) -> DataFrame:
-    weights = members.groupBy("region").agg(F.sum(F.size("ngrams")).alias("weight"), F.count("*").alias("docs"))
-    return members.join(weights, "region")
-
-
 def _regions_around_pivots(large: DataFrame, radius: float, depth: int) -> DataFrame:
     """The Voronoi regions that each document joins: its nearest pivot's, and any other that may hold a partner of it."""
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(depth)), F.greatest(F.lit(1), (F.col("docs") / PIVOTS).cast("long"))) == 0
@@ -232,12 +227,15 @@ def _joined(percent: int):
     return run
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within regions (``region``, ``doc_id``, ``ngrams``), however large the regions are."""
-    members, radius = _weighed(members), 1 - percent / 100
-    fits = F.col("weight") <= TASK_NGRAMS
-    parts = [members.where(fits).select("region", "doc_id", "ngrams")]
-    large = stored(members.where(~fits), "large")
+def _links(members: DataFrame, with_ngrams: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links within regions, however large the regions are.
+
+    ``members`` has ``region``, ``doc_id`` and its region's ``weight`` (n-grams) and ``docs``.
+    """
+    radius, fits = 1 - percent / 100, F.col("weight") <= TASK_NGRAMS
+    parts = [with_ngrams(members.where(fits))]
+    weights = members.where(~fits).select("region", "weight", "docs").distinct()
+    large = stored(with_ngrams(members.where(~fits)).join(weights, "region"), "large")
     for depth in range(CUTS):
         if large.isEmpty():
             break
@@ -258,6 +256,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return rows.repartition("region").sortWithinPartitions("region").mapInArrow(_joined(percent), "a long, b long")
 
 
+@in_steps
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -277,10 +276,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     distinct = stored(filled.select("doc_id", "n_shingles", "set_key").join(first, "set_key").drop("set_key"), "sets")
     regions = _coarse_regions(filled).withColumnRenamed("component", "region")
     # Of equal sets the first stands for all, and a region with one set only has nothing to compare.
-    regions = regions.join(distinct.where("doc_id = first_id").select("doc_id"), "doc_id")
-    several = regions.groupBy("region").count().where("count > 1").select("region")
-    members = stored(regions.join(several, "region"), "members").join(docs, "doc_id").select("region", "doc_id", "text")
-    links = _links(members.mapInArrow(_ngrams(width, lower), "region long, doc_id long, ngrams array<long>"), percent)
+    regions = stored(regions.join(distinct.where("doc_id = first_id").select("doc_id", "n_shingles"), "doc_id"), "regions")
+    weights = regions.groupBy("region").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("docs")).where("docs > 1")
+    members = stored(regions.join(weights, "region").select("region", "doc_id", "weight", "docs"), "members")
+
+    def with_ngrams(chosen: DataFrame) -> DataFrame:
+        own = docs.join(small(chosen.select("region", "doc_id")), "doc_id").select("region", "doc_id", "text")
+        return own.mapInArrow(_ngrams(width, lower), "region long, doc_id long, ngrams array<long>")
+
+    links = _links(members, with_ngrams, percent)
     linked = connected(links).select(F.col("doc_id").alias("first_id"), "component")
     return (
         distinct.join(linked, "first_id", "left")
@@ -292,7 +296,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the rows whose near duplicates have a smaller ``doc_id``; all columns stay."""
     later = near_duplicates(docs, width, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(later, "later"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(later), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
