@@ -23,7 +23,7 @@ from weekcast.llm.word_hashes import WordHasher, sequences
 #: Edges that a task sorts at once.
 HELD = 3_000_000
 #: Characters of text per range of hashes, which one task compares.
-RANGE_CHARS = 24_000_000
+RANGE_CHARS = 6_000_000
 
 
 def _pack(hashes: np.ndarray) -> bytes:
