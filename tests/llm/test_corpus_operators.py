@@ -78,6 +78,18 @@ def test_near_duplicates(docs, rows, monkeypatch, width, percent, held):
     assert got == groups(rows, width, percent)
 
 
+def test_near_duplicates_among_many_versions(spark):
+    # Made-up words: a text, its twin and, between their ids, versions with an eighth of the words changed.
+    draw = np.random.default_rng(2)
+    text = draw.integers(0, 10**9, 2000)
+    versions = [np.where(draw.random(2000) < 0.12, draw.integers(0, 10**9, 2000), text) for _ in range(1000)]
+    twin = np.where(np.arange(2000) == 1000, 7, text)
+    rows = [(i, " ".join(map(str, words))) for i, words in enumerate([text, *versions, twin])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 5, 80).collect()}
+    assert got == {i: i for i in range(1001)} | {1001: 0}
+
+
 def test_linked_sets_share_a_slice():
     draw = np.random.default_rng(1)
     for _ in range(2000):

@@ -91,8 +91,8 @@ def _sketches(width: int, percent: int, lower: bool):
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.array(np.diff(ends), pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_key", "n_slices", "slices"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["doc_id", "n_shingles", "set_key", "slices"],
             )
 
     return run
@@ -118,23 +118,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _coarse_regions(sketches: DataFrame) -> DataFrame:
     """``(doc_id, component)`` of the documents that share slices with another one.
 
-    Sets that link share over a third of their slices, give or take chance. A
-    pair that meets in a fortieth of them or less holds a common passage, and
-    would only chain unrelated documents into one region.
+    Every shared slice connects, as only documents that follow each other in a
+    slice are seen to meet: the versions of a text that stand between two
+    linked ones would hide how many slices those share.
     """
     slices = sketches.select(F.explode("slices").alias("slice"), "doc_id")
     parts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Ranges over slice and document cut the rows of a very common slice too.
     ordered = slices.repartitionByRange(parts, "slice", "doc_id").sortWithinPartitions("slice", "doc_id")
-    met = ordered.mapInArrow(_neighbours, "a long, b long, edge long").groupBy("a", "b", "edge").agg(F.count("*").alias("times"))
+    met = ordered.mapInArrow(_neighbours, "a long, b long, edge long").distinct()
     met = stored(met, "slices")
     ends = met.where("edge IS NOT NULL").groupBy("edge").agg(F.min("a").alias("a"), F.collect_set("a").alias("all"))
-    across = ends.select("a", F.explode("all").alias("b"), F.lit(1).cast("long").alias("times"))  # two rows per task at most
-    pairs = met.where("edge IS NULL").select("a", "b", "times").unionByName(across).groupBy("a", "b").agg(F.sum("times").alias("times"))
-    sizes = sketches.select("doc_id", F.col("n_slices").alias("size"))
-    for side in "ab":
-        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")), side)
-    return connected(pairs.where(F.col("times") * 40 >= F.least("size_a", "size_b")).select("a", "b"))
+    across = ends.select("a", F.explode("all").alias("b"))  # two rows per task at most
+    return connected(met.where("edge IS NULL").select("a", "b").unionByName(across))
 
 
 def _ngrams(width: int, lower: bool):
@@ -269,7 +265,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     by 64-bit hashes.
     """
     docs = texts(docs).where("doc_id IS NOT NULL")
-    schema = "doc_id long, n_shingles long, set_key binary, n_slices int, slices array<long>"
+    schema = "doc_id long, n_shingles long, set_key binary, slices array<long>"
     sketches = stored(docs.mapInArrow(_sketches(width, percent, lower), schema), "sketches")
     filled, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
