@@ -173,6 +173,17 @@ def test_boilerplate_lines(spark, rows, in_tasks, monkeypatch):
     assert all(got[i].text == text and got[i].n_dropped == 0 for i, text in copies)
 
 
+def test_boilerplate_beside_a_large_group_of_copies(spark):
+    # Made-up pages: a header that stands five times in each, and one page with many copies and near copies.
+    header, draw = "Printed from the archive of the town library", random.Random(4)
+    word = lambda: "".join(draw.choice("aeioumnrst") for _ in range(8))
+    pages = [[" ".join(word() for _ in range(7)) for _ in range(6)] for _ in range(31)]
+    family = [[word() if i % 2 and k == i % 6 else x for k, x in enumerate(pages[0])] for i in range(400)]
+    rows = [(i, "\n".join(f"{header}\n\n{x}" for x in own)) for i, own in enumerate(pages[1:] + family)]
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text.replace(f"{header}\n", "") for i, text in rows}
+
+
 def test_preferences(spark):
     # Conversations made up for the test.
     good = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello <|im_end|>"), (1, 2, "user", "More?"), (1, 3, "assistant", "Yes"), (2, 0, None, None), (3, 0, "user", "x")]

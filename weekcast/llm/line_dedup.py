@@ -7,8 +7,8 @@ places are variable fields. Lines that fit the template of enough unrelated
 documents are dropped. All of it is made of DataFrame functions.
 
 Copies of a document repeat all its lines, and dropping those would lose the
-text itself. Documents therefore count by a signature of their lines, which
-copies and near copies share for the most part.
+text itself. Exact copies therefore count once, and documents are related if
+most of their signs agree: the lowest hashes of their other lines.
 
 Whether a line goes depends on the line and the templates alone. Templates are
 few, so each task gets them all and the texts stay where they are.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.tables import in_steps, let, stored, table, texts
+from weekcast.llm.tables import in_steps, let, small, stored, table, texts
 
 #: Tokens a line needs to be judged: shorter ones recur by chance.
 LEAST_TOKENS = 5
@@ -27,8 +27,8 @@ LEAST_TOKENS = 5
 LEADING = 3
 #: Unrelated documents that make a template boilerplate.
 DOCUMENTS = 10
-#: Least share of unrelated ones among the documents of a template; a family of near copies has fewer.
-UNRELATED = 0.25
+#: Line hashes by which near copies are recognised.
+SIGNS = 8
 #: Least share of a line's tokens that equal the template's.
 FITTING = 0.7
 #: Templates that every task gets at most, about 200 bytes each. Beyond that the dropped lines are joined to their documents.
@@ -51,32 +51,60 @@ def _fits(tokens: Column, template: Column) -> Column:
     return same >= FITTING * F.size(tokens)
 
 
+def _sign(line: Column) -> Column:
+    return F.xxhash64(F.substring(F.trim(line), 1, 20))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to be judged, with their leaf and their document's signature."""
-    # The signature needs a step of its own: beside the explode it would be computed again for every line.
-    signed = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    signature = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, 20))))
-    signed = signed.select("doc_id", signature.alias("signature"), "lines")
+    """Lines long enough to be judged, with their leaf, their text's hash and the signs of its other lines."""
+    # The signs need a step of their own: beside the explode they would be computed again for every line.
+    split = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
+    signs = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _sign))
+    signed = split.select("doc_id", "copy", F.slice(F.array_sort(signs), 1, SIGNS + 1).alias("signs"), "lines")
     return (
-        signed.select("doc_id", "signature", F.posexplode("lines").alias("line_no", "line"))
+        signed.select("doc_id", "copy", "signs", F.posexplode("lines").alias("line_no", "line"))
         .withColumn("tokens", _tokens(F.col("line")))
         .where(F.size("tokens") >= LEAST_TOKENS)
-        .select("doc_id", "signature", "line_no", _leaf(F.col("tokens")).alias("leaf"), "line")
+        .select("doc_id", "copy", "signs", "line_no", _leaf(F.col("tokens")).alias("leaf"), "line")
     )
 
 
+def _shared(lines: DataFrame) -> DataFrame:
+    """Leaves that enough different texts share, related or not."""
+    return lines.select("leaf", "copy").distinct().groupBy("leaf").count().where(F.col("count") >= DOCUMENTS).select("leaf")
+
+
+def _unrelated(signs: Column) -> Column:
+    """Those of ``signs`` that are related to none before them, up to the number that is asked for."""
+
+    def related(x: Column, y: Column) -> Column:
+        return (x == y) | (F.size(F.array_intersect(x, y)) * 2 > F.greatest(F.size(x), F.size(y)))
+
+    def add(found: Column, x: Column) -> Column:
+        known = (F.size(found) >= DOCUMENTS) | F.exists(found, lambda y: related(x, y))
+        return F.when(known, found).otherwise(F.concat(found, F.array(x)))
+
+    return F.aggregate(signs, F.array().cast("array<array<bigint>>"), add)
+
+
 def _recurring(lines: DataFrame) -> DataFrame:
     """Leaves that enough unrelated documents share."""
-    by_document = lines.groupBy("leaf", "signature").agg(F.count("*").alias("times"))
-    shared = by_document.groupBy("leaf").agg(F.count("*").alias("unrelated"), F.sum("times").alias("times"))
-    return shared.where((F.col("unrelated") >= DOCUMENTS) & (F.col("unrelated") >= UNRELATED * F.col("times"))).select("leaf")
+    others = F.slice(F.array_remove("signs", _sign(F.col("line"))), 1, SIGNS)
+    once = stored(lines.select("leaf", others.alias("signs")).distinct(), "signs")
+    # Lists as long as there are lists, so that no task holds all documents of a very common leaf.
+    lists = once.groupBy("leaf").agg(F.ceil(F.sqrt(F.count("*"))).alias("lists"))
+    parts = once.join(F.broadcast(lists) if lists.count() <= IN_TASKS else lists, "leaf")
+    parts = parts.groupBy("leaf", F.pmod(F.xxhash64("signs"), "lists").alias("part")).agg(_unrelated(F.collect_list("signs")).alias("signs"))
+    found = parts.groupBy("leaf").agg(_unrelated(F.flatten(F.collect_list("signs"))).alias("signs"))
+    return found.where(F.size("signs") >= DOCUMENTS).select("leaf")
 
 
 @in_steps
 def boilerplate_templates(docs: DataFrame) -> DataFrame:
     """``leaf`` and ``template`` (tokens, ``<*>`` for a variable field) of the lines that recur in unrelated documents."""
     lines = _lines(texts(docs))
-    shared = stored(lines.join(stored(_recurring(lines), "leaves"), "leaf").drop("doc_id", "line_no"), "lines")
+    shared = lines.join(small(stored(_shared(lines), "leaves")), "leaf").select("leaf", "copy", "signs", "line")
+    shared = stored(shared.dropDuplicates(["leaf", "copy", "line"]).drop("copy"), "lines")
     shared = shared.withColumn("tokens", _tokens(F.col("line")))
     counts = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     fields = counts.groupBy("leaf", "place").agg(F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("lines"))
@@ -84,7 +112,7 @@ def boilerplate_templates(docs: DataFrame) -> DataFrame:
     templates = fields.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", constant.alias("token"))))["token"].alias("template"))
     # Stored, one row per leaf, so that the lines of a very common leaf aren't dealt to one task by the join.
     templates = stored(templates, "templates")
-    fitting = shared.join(templates, "leaf").where(_fits(F.col("tokens"), F.col("template"))).select("leaf", "signature")
+    fitting = shared.join(templates, "leaf").where(_fits(F.col("tokens"), F.col("template"))).select("leaf", "signs", "line")
     return templates.join(_recurring(fitting), "leaf")
 
 
