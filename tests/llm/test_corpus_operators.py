@@ -169,7 +169,7 @@ def test_boilerplate_lines(spark, rows, in_tasks, monkeypatch):
     docs = spark.createDataFrame([(*x, "kept") for x in own + copies], "doc_id long, text string, n_lines string")
     got = {r.doc_id: r for r in line_dedup.without_boilerplate(docs).collect()}
     for i, text in own:
-        assert got[i].text is None if text is None else "Copyright" not in got[i].text and got[i].text.endswith("\nok")
+        assert got[i].text is None if text is None else "Copyright" not in got[i].text and got[i].text.split("\n")[-1] != "ok"
     assert all(got[i].text == text and got[i].n_dropped == 0 for i, text in copies)
 
 
@@ -184,6 +184,16 @@ def test_boilerplate_beside_a_large_group_of_copies(spark):
     assert got == {i: text.replace(f"{header}\n", "") for i, text in rows}
 
 
+@pytest.mark.parametrize("in_tasks", [line_dedup.IN_TASKS, 0])
+def test_short_and_rarer_boilerplate_lines(spark, in_tasks, monkeypatch):
+    monkeypatch.setattr(line_dedup, "IN_TASKS", in_tasks)
+    # Made-up pages: a short notice, and a line that starts like a more common one of the same length.
+    often, rarely = "All rights of this page belong to us", "All rights of those images are held elsewhere"
+    rows = [(i, f"word{i}a\n\nAll rights reserved.\n{often if i % 3 else rarely}\nword{i}b") for i in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: f"word{i}a\n\nword{i}b" for i in range(60)}
+
+
 def test_preferences(spark):
     # Conversations made up for the test.
     good = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello <|im_end|>"), (1, 2, "user", "More?"), (1, 3, "assistant", "Yes"), (2, 0, None, None), (3, 0, "user", "x")]

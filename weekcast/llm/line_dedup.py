@@ -4,7 +4,9 @@ Lines are parsed by a tree of fixed depth: token count, then leading tokens.
 In a leaf that unrelated documents share, the most common token of each place
 becomes part of the template if at least half of the lines have it; the other
 places are variable fields. Lines that fit the template of enough unrelated
-documents are dropped. All of it is made of DataFrame functions.
+documents are dropped. A whole line that enough unrelated documents share is a
+template too, however short it is and whatever else is in its leaf. All of it
+is made of DataFrame functions.
 
 Copies of a document repeat all its lines, and dropping those would lose the
 text itself. Exact copies therefore count once, and documents are related if
@@ -16,12 +18,14 @@ few, so each task gets them all and the texts stay where they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.tables import in_steps, let, small, stored, table, texts
 
-#: Tokens a line needs to be judged: shorter ones recur by chance.
+#: Tokens a line needs to be judged by a template with variable fields; shorter ones must recur as a whole.
 LEAST_TOKENS = 5
 #: Leading tokens that choose a leaf.
 LEADING = 3
@@ -46,6 +50,11 @@ def _leaf(tokens: Column) -> Column:
     return F.xxhash64(F.size(tokens), lead)
 
 
+def _whole(line: Column) -> Column:
+    """The leaf of a line that is its own template."""
+    return F.xxhash64(F.trim(line), F.lit("whole"))
+
+
 def _fits(tokens: Column, template: Column) -> Column:
     same = F.size(F.filter(F.zip_with(tokens, template, lambda x, y: x == y), lambda x: x))
     return same >= FITTING * F.size(tokens)
@@ -56,16 +65,17 @@ def _sign(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to be judged, with their leaf, their text's hash and the signs of its other lines."""
+    """Lines that aren't blank, once for each of their leaves, with their text's hash and the signs of its lines."""
     # The signs need a step of their own: beside the explode they would be computed again for every line.
     split = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
     signs = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _sign))
     signed = split.select("doc_id", "copy", F.slice(F.array_sort(signs), 1, SIGNS + 1).alias("signs"), "lines")
     return (
         signed.select("doc_id", "copy", "signs", F.posexplode("lines").alias("line_no", "line"))
+        .where(F.trim("line") != "")
         .withColumn("tokens", _tokens(F.col("line")))
-        .where(F.size("tokens") >= LEAST_TOKENS)
-        .select("doc_id", "copy", "signs", "line_no", _leaf(F.col("tokens")).alias("leaf"), "line")
+        .withColumn("leaves", F.when(F.size("tokens") >= LEAST_TOKENS, F.array(_whole(F.col("line")), _leaf(F.col("tokens")))).otherwise(F.array(_whole(F.col("line")))))
+        .select("doc_id", "copy", "signs", "line_no", F.posexplode("leaves").alias("by_fields", "leaf"), "line")
     )
 
 
@@ -101,11 +111,12 @@ def _recurring(lines: DataFrame) -> DataFrame:
 
 @in_steps
 def boilerplate_templates(docs: DataFrame) -> DataFrame:
-    """``leaf`` and ``template`` (tokens, ``<*>`` for a variable field) of the lines that recur in unrelated documents."""
+    """``leaf`` and ``template`` (tokens, ``<*>`` for a variable field, or null for a whole line) of the lines that recur in unrelated documents."""
     lines = _lines(texts(docs))
-    shared = lines.join(small(stored(_shared(lines), "leaves")), "leaf").select("leaf", "copy", "signs", "line")
+    shared = lines.join(small(stored(_shared(lines), "leaves")), "leaf").select("leaf", "copy", "signs", "by_fields", "line")
     shared = stored(shared.dropDuplicates(["leaf", "copy", "line"]).drop("copy"), "lines")
-    shared = shared.withColumn("tokens", _tokens(F.col("line")))
+    whole = _recurring(shared.where("by_fields = 0")).withColumn("template", F.lit(None).cast("array<string>"))
+    shared = shared.where("by_fields = 1").withColumn("tokens", _tokens(F.col("line")))
     counts = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     fields = counts.groupBy("leaf", "place").agg(F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("lines"))
     constant = F.when(F.col("top.count") * 2 >= F.col("lines"), F.col("top.token")).otherwise("<*>")
@@ -113,7 +124,7 @@ def boilerplate_templates(docs: DataFrame) -> DataFrame:
     # Stored, one row per leaf, so that the lines of a very common leaf aren't dealt to one task by the join.
     templates = stored(templates, "templates")
     fitting = shared.join(templates, "leaf").where(_fits(F.col("tokens"), F.col("template"))).select("leaf", "signs", "line")
-    return templates.join(_recurring(fitting), "leaf")
+    return templates.join(_recurring(fitting), "leaf").unionByName(whole)
 
 
 def _lookup(templates: DataFrame) -> Column:
@@ -130,20 +141,23 @@ def _split() -> Column:
 
 def _kept_in_place(docs: DataFrame, templates: DataFrame) -> DataFrame:
     def recurs(line: Column, lookup: Column) -> Column:
-        def known(tokens: Column) -> Column:
-            leaf = _leaf(tokens)
+        def found(leaf: Column, fits: Callable[[Column], Column]) -> Column:
             own = F.get(lookup, F.pmod(leaf, F.lit(GROUPS)).cast("int"))
-            fits = F.exists(own, lambda x: (x["leaf"] == leaf) & _fits(tokens, x["template"]))
-            return F.when(F.size(tokens) >= LEAST_TOKENS, F.coalesce(fits, F.lit(False))).otherwise(False)
+            return F.coalesce(F.exists(own, lambda x: (x["leaf"] == leaf) & fits(x["template"])), F.lit(False))
+
+        def known(tokens: Column) -> Column:
+            by_fields = let(_leaf(tokens), lambda leaf: found(leaf, lambda template: _fits(tokens, template)))
+            return F.when(F.size(tokens) >= LEAST_TOKENS, by_fields).otherwise(False)
 
-        return let(_tokens(line), known)
+        whole = let(_whole(line), lambda leaf: found(leaf, lambda template: template.isNull()))
+        return (F.trim(line) != "") & (whole | let(_tokens(line), known))
 
     kept = let(F.col("_templates"), lambda lookup: F.filter(_split(), lambda line: ~recurs(line, lookup)))
     return docs.withColumn("_templates", _lookup(templates)).withColumn("_kept", kept).drop("_templates")
 
 
 def _kept_by_join(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    lines = _lines(texts(docs)).join(templates, "leaf").where(_fits(_tokens(F.col("line")), F.col("template")))
+    lines = _lines(texts(docs)).join(templates, "leaf").where(F.col("template").isNull() | _fits(_tokens(F.col("line")), F.col("template")))
     gone = lines.groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
     kept = F.filter(_split(), lambda x, i: ~F.array_contains("_gone", i))
     joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
@@ -153,8 +167,8 @@ def _kept_by_join(docs: DataFrame, templates: DataFrame) -> DataFrame:
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with its ``text`` freed of boilerplate lines, and the columns ``n_lines`` and ``n_dropped``.
 
-    Lines end at a line feed; those under five tokens always stay, and so does
-    the order of the lines. A text that loses nothing stays as it is, also a
+    Lines end at a line feed; blank ones always stay, and so does the order of
+    the lines. A text that loses nothing stays as it is, also a
     null one, which counts as one empty line. Other columns are kept, except
     those of the two names above, which are replaced. An empty table gives an
     empty one.
