@@ -194,6 +194,15 @@ def test_short_and_rarer_boilerplate_lines(spark, in_tasks, monkeypatch):
     assert got == {i: f"word{i}a\n\nword{i}b" for i in range(60)}
 
 
+@pytest.mark.parametrize("in_tasks", [line_dedup.IN_TASKS, 0])
+def test_boilerplate_lines_without_or_with_repeated_ids(spark, in_tasks, monkeypatch):
+    monkeypatch.setattr(line_dedup, "IN_TASKS", in_tasks)
+    # Made-up pages; the notice stands in another place in every second one.
+    rows = [(None if i % 3 else 7, f"All rights reserved.\nword{i}" if i % 2 else f"word{i}\nAll rights reserved.") for i in range(40)]
+    got = line_dedup.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in got) == sorted((f"word{i}", rows[i][0]) for i in range(40))
+
+
 def test_preferences(spark):
     # Conversations made up for the test.
     good = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello <|im_end|>"), (1, 2, "user", "More?"), (1, 3, "assistant", "Yes"), (2, 0, None, None), (3, 0, "user", "x")]

@@ -157,11 +157,13 @@ def _kept_in_place(docs: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _kept_by_join(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    # Ids may be null or repeated; what a text loses depends on the text alone.
+    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(F.coalesce("text", F.lit("")))]
     lines = _lines(texts(docs)).join(templates, "leaf").where(F.col("template").isNull() | _fits(_tokens(F.col("line")), F.col("template")))
-    gone = lines.groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
+    gone = lines.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("copy").alias("_copy")).agg(F.collect_set("line_no").alias("_gone"))
     kept = F.filter(_split(), lambda x, i: ~F.array_contains("_gone", i))
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
-    return joined.withColumn("_kept", F.when(F.col("_gone").isNull(), _split()).otherwise(kept)).drop("_gone", "_gone_id")
+    joined = docs.withColumns({"_id": keys[0], "_copy": keys[1]}).join(gone, ["_id", "_copy"], "left")
+    return joined.withColumn("_kept", F.when(F.col("_gone").isNull(), _split()).otherwise(kept)).drop("_gone", "_id", "_copy")
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
