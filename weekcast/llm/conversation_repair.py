@@ -15,6 +15,7 @@ import pickle
 import tempfile
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from weekcast.llm.tables import SPACE
 
 #: Turns of one conversation that are kept in memory; further ones wait on disk.
 HELD_TURNS = 50_000
+#: Edits that are handed on together.
+FRAME_ROWS = 10_000
 
 #: Cost of an inserted turn and of leaving a truncated one in place.
 INSERT_COST, TRUNCATED_COST = 5, 5
@@ -123,8 +126,8 @@ class _Held:
         yield from self.turns
 
 
-def _repaired(conv: int, held: _Held, costs: tuple, ranks: tuple) -> Iterator[pd.DataFrame]:
-    """The edits of a finished conversation, in parts of bounded size."""
+def _repaired(conv: int, held: _Held, costs: tuple, ranks: tuple) -> Iterator[tuple]:
+    """The edits of a finished conversation."""
     ends = []
     for state in range(4):
         last, inserts = state, 0
@@ -133,7 +136,6 @@ def _repaired(conv: int, held: _Held, costs: tuple, ranks: tuple) -> Iterator[pd
         ends.append((costs[state] + INSERT_COST * inserts, ranks[state], inserts, state))
     _, _, trailing, state = min(ends)
     edits, at, step, state = held.edits(state), 0, 0, _NOTHING
-    rows: list[tuple] = []
 
     def insert() -> tuple:
         role = "assistant" if _missing(state) == "a" else "user"
@@ -142,7 +144,7 @@ def _repaired(conv: int, held: _Held, costs: tuple, ranks: tuple) -> Iterator[pd
     for turns in held.all_turns():
         for turn, role, text, fault in zip(*turns):
             for _ in range(edits[at] & 3):
-                rows.append(insert())
+                yield insert()
                 state, step = _NEXT[state, _missing(state)], step + 1
             edit = ("delete", "rerole", "keep")[edits[at] >> 2]
             new = role
@@ -150,15 +152,11 @@ def _repaired(conv: int, held: _Held, costs: tuple, ranks: tuple) -> Iterator[pd
                 new = "assistant" if _missing(state) == "a" else "user"
             if edit != "delete":
                 state = _NEXT[state, new[0]]
-            rows.append((conv, step, edit, turn, role, fault or None, new, text))
+            yield conv, step, edit, turn, role, fault or None, new, text
             at, step = at + 1, step + 1
-        if len(rows) >= HELD_TURNS:
-            yield _frame(rows)
-            rows = []
     for _ in range(trailing):
-        rows.append(insert())
+        yield insert()
         state, step = _NEXT[state, _missing(state)], step + 1
-    yield _frame(rows)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -172,10 +170,9 @@ def _runs(ids: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)])
 
 
-def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     start = (0, _FAR, _FAR, _FAR), (0, 4, 4, 4)
     conv, held, (costs, ranks) = None, _Held(), start
-    done: list[pd.DataFrame] = []
     for batch in batches:
         ids = batch["conv_id"].to_numpy()
         # Turn numbers as Python integers, so that null stays apart from 0.
@@ -184,19 +181,21 @@ def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first, last in _runs(ids) if len(ids) else ():
             if ids[first] != conv:
                 if conv is not None:
-                    done += _repaired(conv, held, costs, ranks)
+                    yield from _repaired(conv, held, costs, ranks)
                 conv, held, (costs, ranks) = int(ids[first]), _Held(), start
             pointers = bytearray()
             for role, fault in zip(roles[first:last], faults[first:last]):
                 costs, ranks, pointer = _after(costs, ranks, role[:1] if role[:1] in ("s", "u", "a") else "", fault)
                 pointers += pointer
             held.add((turns[first:last], roles[first:last], texts[first:last], faults[first:last]), pointers)
-            if sum(map(len, done)) >= HELD_TURNS:
-                yield pd.concat(done)
-                done = []
     if conv is not None:
-        done += _repaired(conv, held, costs, ranks)
-    yield from done
+        yield from _repaired(conv, held, costs, ranks)
+
+
+def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    edits = _edits(batches)
+    while rows := list(islice(edits, FRAME_ROWS)):
+        yield _frame(rows)
 
 
 def repaired_turns(turns: DataFrame) -> DataFrame:
