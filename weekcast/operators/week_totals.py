@@ -89,8 +89,11 @@ def sku_week_lags(totals: DataFrame) -> DataFrame:
 
 def attach_week_lags(panel_rows: DataFrame, canonical: DataFrame) -> DataFrame:
     """Left-join customer and SKU lagged totals of ``canonical`` onto its rows."""
-    cust = customer_week_lags(customer_week_totals(canonical))
-    sku = sku_week_lags(sku_week_totals(canonical))
-    return panel_rows.join(cust, [spec.CUSTOMER, spec.WEEK], "left").join(
-        sku, [spec.SKU, spec.WEEK], "left"
+    return join_week_lags(panel_rows, customer_week_totals(canonical), sku_week_totals(canonical))
+
+
+def join_week_lags(panel_rows: DataFrame, customer_totals: DataFrame, sku_totals: DataFrame) -> DataFrame:
+    """Left-join the totals of each row's previous customer week and SKU week."""
+    return panel_rows.join(customer_week_lags(customer_totals), [spec.CUSTOMER, spec.WEEK], "left").join(
+        sku_week_lags(sku_totals), [spec.SKU, spec.WEEK], "left"
     )

@@ -31,6 +31,11 @@ from weekcast.sources.panel import CANONICAL_PANEL_SQL, canonical_panel, read_pa
 ROW_KEY = [spec.ID, spec.CUSTOMER, spec.SKU, spec.WEEK]
 
 
+def pair_history_rows(canonical: DataFrame, cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG) -> DataFrame:
+    """Canonical rows with what depends on their own pair and customer account only."""
+    return add_pair_history(canonical, cfg).withColumn("customer_age_weeks", customer_age_weeks())
+
+
 def feature_rows(panel: DataFrame, cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG) -> DataFrame:
     """Canonical panel rows with every history feature appended.
 
@@ -38,11 +43,7 @@ def feature_rows(panel: DataFrame, cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG
     rows and both weekly-totals branches read that table, so the panel is
     deduplicated and shuffled by pair only once.
     """
-    canonical = canonical_panel(panel)
-    with_history = add_pair_history(canonical, cfg).withColumn(
-        "customer_age_weeks", customer_age_weeks()
-    )
-    stored = materialize(with_history, "pair-history")
+    stored = materialize(pair_history_rows(canonical_panel(panel), cfg), "pair-history")
     joined = week_totals.attach_week_lags(stored, stored)
     return add_affinity(joined, cfg)
 
