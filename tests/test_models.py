@@ -5,14 +5,15 @@ import datetime as dt
 import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from weekcast import spec
 from weekcast.models import bundle as bundles
-from weekcast.models.boosting import Booster, choose_rounds
-from weekcast.models.design import fill_inputs
-from weekcast.models.training import QUICK_CONFIG, train_folds
+from weekcast.models.boosting import BoostParams, Deal, Fit, choose_rounds, fit_forests
+from weekcast.models.forest import Forest, Trees, add_predictions
+from weekcast.models.training import QTY_OBJECTIVES, TrainConfig, score_fold, train_folds
 from weekcast.operators import metrics
 from weekcast.plans.forecasting import method_choice, score_with_folds
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
@@ -39,7 +40,11 @@ def planted_panel(spark):
     return spark.createDataFrame(rows, spec.PANEL_SCHEMA)
 
 
-CONFIG = replace(QUICK_CONFIG, val_weeks=4, cv_folds=1, two_stage=True)
+# Patience is short, so that the tests take little time; two parts, so that models are means.
+SHORT = BoostParams(patience=10, min_rows_per_leaf=20, rounds_without_validation=20)
+CONFIG = TrainConfig(
+    val_weeks=4, two_stage=True, purchase=SHORT, quantity=replace(SHORT, objective="absolute"), deal=Deal(part_rows=5_000, max_parts=2)
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,17 +61,18 @@ def test_planted_signal_is_learned(trained):
     assert all(r["best_iteration"] >= 1 for r in report.values())
 
 
-def test_quantity_beats_zero_forecast(spark, trained):
+def test_quantity_beats_zero_forecast(trained):
     features, folds = trained
     valid = features.filter(F.col(spec.WEEK) >= F.lit(START + dt.timedelta(days=7 * (N_WEEKS - 4))))
-    matrix = folds[0].design.transform(fill_inputs(valid, spec.model_input_cols()))
+    scored = score_fold(folds[0], valid, "__q")
     for target in spec.QTY_TARGETS:
-        scored = folds[0].quantity[target].predict(matrix, "q")
         row = scored.agg(
-            F.avg(F.abs(F.col(target) - F.greatest(F.col("q"), F.lit(0.0)))).alias("mae"),
+            F.avg(F.abs(F.col(target) - F.greatest(F.col(f"{target}__q"), F.lit(0.0)))).alias("mae"),
             F.avg(F.abs(F.col(target))).alias("zero"),
         ).first()
         assert row.mae <= row.zero
+        report = next(r for r in folds[0].report if r["target"] == target)
+        assert report["metric"] == pytest.approx(row.mae)
 
 
 def test_bundle_round_trip_scores_identically(spark, trained, scratch):
@@ -80,29 +86,18 @@ def test_bundle_round_trip_scores_identically(spark, trained, scratch):
         build_scoring_features(scoring, history_state(features)), spec.model_input_cols(), train_feature_types()
     )
     names = spec.model_input_cols()
-    before = {r.ID: r for r in score_with_folds(folds, inputs, names).collect()}
+    before = {r.ID: r for r in score_with_folds(folds, inputs).collect()}
     path = f"{scratch}/bundle"
     written = bundles.save_bundle(spark, path, folds, names)
     manifest, loaded = bundles.load_bundle(spark, path)
     assert manifest == written
-    after = {r.ID: r for r in score_with_folds(loaded, inputs, manifest["feature_names"]).collect()}
+    after = {r.ID: r for r in score_with_folds(loaded, inputs).collect()}
     assert before == after
     assert len(after) == N_PAIRS
     for r in after.values():
         assert 1e-6 <= r.Target_purchase_next_1w <= 1 - 1e-6 and r.Target_qty_next_1w >= 0
 
 
-def test_booster_save_load(spark, trained, scratch):
-    features, folds = trained
-    booster = folds[0].quantity[spec.TARGET_Q1]
-    booster.save(spark, f"{scratch}/b")
-    again = Booster.load(spark, f"{scratch}/b")
-    rows = folds[0].design.transform(fill_inputs(features.orderBy(spec.ID).limit(50), spec.model_input_cols()))
-    a = [r.q for r in booster.predict(rows, "q").collect()]
-    b = [r.q for r in again.predict(rows, "q").collect()]
-    assert a == b
-
-
 def test_choose_rounds():
     assert choose_rounds([3.0, 2.0, 2.5, 2.4], patience=2, max_rounds=10) == (2, True)
     assert choose_rounds([3.0, 2.0, 2.5, 2.4, 1.0], patience=2, max_rounds=10) == (2, True)
@@ -141,52 +136,69 @@ def test_auc_of_planted_scores(spark, trained):
     assert metrics.roc_auc(scored, spec.TARGET_P1, "s").first().auc > 0.5
 
 
-@pytest.mark.parametrize("objective", ["regression", "huber", "poisson", "tweedie"])
-def test_other_quantity_objectives(spark, trained, scratch, objective):
-    from weekcast.models.bundle import _kind, _load_quantity
-    from weekcast.models.design import fit_design, to_matrix
-    from weekcast.models.training import fit_quantity, predict_quantity
-
-    features, _ = trained
-    inputs = spec.model_input_cols()
-    design = fit_design(features, inputs)
-    matrix = to_matrix(design, features, inputs, [spec.ID, spec.TARGET_Q1]).filter(
-        F.col(spec.TARGET_Q1).isNotNull()
+def noisy_rows(spark, n=6_000):
+    """Rows whose label depends on one feature; made up for the tests of single models."""
+    rows = spark.range(n).select(
+        (F.col("id") % 500).alias(spec.CUSTOMER), F.floor(F.col("id") / 500).alias(spec.SKU), (F.col("id") % 10).cast("int").alias("day"),
+        ((F.col("id") * 37) % 101 / 10.0).alias("selling_price"), F.when(F.col("id") % 3 == 0, "A").when(F.col("id") % 3 == 1, "B").alias("grade_name"),
+        F.rand(3).alias("noise"),
     )
-    cfg = replace(CONFIG, qty_objective=objective)
-    model = fit_quantity(matrix, None, spec.TARGET_Q1, cfg, 7, design)
-    path = f"{scratch}/{objective}"
-    if _kind(model) == "booster":
-        model.save(spark, path)
-    else:
-        model.write().overwrite().save(path)
-    again = _load_quantity(spark, path, _kind(model))
-    a = predict_quantity(model, matrix, "q").orderBy(spec.ID).select("q").collect()
-    b = predict_quantity(again, matrix, "q").orderBy(spec.ID).select("q").collect()
-    assert a == b
-    assert all(r.q is not None for r in a)
-
-
-def test_tree_prefix_equals_shorter_fit(spark, trained):
-    from pyspark.ml.classification import GBTClassifier
-
-    from weekcast.models.design import fit_design, to_matrix
-    from weekcast.models.training import SizedClassifier
-
-    features, _ = trained
-    inputs = spec.model_input_cols()
-    design = fit_design(features, inputs)
-    matrix = to_matrix(design, features, inputs, [spec.ID, spec.TARGET_P1]).filter(
-        F.col(spec.TARGET_P1).isNotNull()
+    amount = F.when(F.col("selling_price") > 6, 4.0).otherwise(1.0) * F.when(F.col("grade_name") == "A", 2.0).otherwise(1.0)
+    return rows.withColumn("amount", amount + F.floor(F.col("noise") * 3)).withColumn("flag", (F.col("noise") * 10 < amount).cast("int"))
+
+
+INPUTS = ["selling_price", "grade_name", "noise_free"]  # the last one is missing and counts as 0
+
+
+@pytest.mark.parametrize("objective", sorted(QTY_OBJECTIVES.values()))
+def test_every_quantity_loss_learns(spark, scratch, objective):
+    rows = noisy_rows(spark)
+    # Trees need both features at once, as the label is a product of them.
+    params = replace(SHORT, objective=objective, rounds_without_validation=120, feature_fraction=1.0)
+    model = fit_forests(rows, [Fit("m", "amount", 10, 10, params)], INPUTS)["m"]
+    assert len(model.parts[0].features) == 120  # no validation rows: the fixed number of rounds
+    scored = add_predictions(rows, {"p": model})
+    groups = scored.groupBy("grade_name", F.col("selling_price") > 6).agg(F.avg("p").alias("p"), F.avg("amount").alias("a")).collect()
+    assert len(groups) == 6 and all(r.p == pytest.approx(r.a, rel=0.15) for r in groups)
+    model.save(spark, f"{scratch}/{objective}")
+    again = Forest.load(spark, f"{scratch}/{objective}")
+    assert add_predictions(rows, {"p": again}).exceptAll(scored).count() == 0
+
+
+def test_training_ends_where_patience_runs_out(spark):
+    """With the full limit of rounds, training stops ``patience`` rounds after the best one, which is the last one kept."""
+    params = BoostParams("logistic", min_rows_per_leaf=50, patience=30)
+    model = fit_forests(noisy_rows(spark), [Fit("m", "flag", 8, 9, params)], INPUTS)["m"]
+    losses = model.parts[0].losses
+    assert params.max_rounds == 5000 and len(losses) < 5000
+    best = losses.index(min(losses)) + 1
+    assert len(losses) == best + params.patience and len(model.parts[0].features) == model.rounds == best
+    assert BoostParams().patience == 200 and BoostParams().rounds_without_validation == 500
+
+
+def test_thousands_of_trees_score_in_one_step(spark):
+    """5,000 random trees give what walking down each of them gives, in a plan as small as that of one tree."""
+    random = np.random.default_rng(1)
+    trees = Trees(
+        0.5, random.integers(0, 2, (5_000, 7)), np.where(random.random((5_000, 7)) < 0.1, np.inf, random.normal(size=(5_000, 7))),
+        random.normal(size=(5_000, 8)), {}, {}, np.zeros(2), [],
     )
+    values = random.normal(size=(60, 2))
+    rows = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(values)], "id long, x double, y double")
+    model = Forest("squared", ["x", "y"], [trees])
+    scored = add_predictions(rows, {"p": model})
 
-    def fit(n):
-        return GBTClassifier(labelCol=spec.TARGET_P1, maxIter=n, maxDepth=3, seed=5, subsamplingRate=0.8,
-                             featureSubsetStrategy="0.8").fit(matrix)
+    def walk(row, k):
+        node = 0
+        while node < 7:
+            node = 2 * node + (2 if row[trees.features[k, node]] > trees.thresholds[k, node] else 1)
+        return trees.leaves[k, node - 7]
 
-    prefix = SizedClassifier(fit(8), 5).probability(matrix, "p").orderBy(spec.ID).collect()
-    short = SizedClassifier(fit(5), 5).probability(matrix, "p").orderBy(spec.ID).collect()
-    assert max(abs(a.p - b.p) for a, b in zip(prefix, short)) < 1e-12
+    expected = [0.5 + sum(walk(row, k) for k in range(5_000)) for row in values]
+    assert [r.p for r in scored.orderBy("id").collect()] == pytest.approx(expected)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString().count("\n")
+    one = Trees(0.5, trees.features[:1], trees.thresholds[:1], trees.leaves[:1], {}, {}, np.zeros(2), [])
+    assert plan(scored) == plan(add_predictions(rows, {"p": Forest("squared", ["x", "y"], [one])}))
 
 
 def test_bundle_loads_default_names_without_model_list(spark, trained, scratch):
@@ -211,6 +223,6 @@ def test_bundle_loads_default_names_without_model_list(spark, trained, scratch):
         names,
         train_feature_types(),
     )
-    a = sorted(map(tuple, score_with_folds(listed, rows, names).collect()))
-    b = sorted(map(tuple, score_with_folds(unlisted, rows, names).collect()))
+    a = sorted(map(tuple, score_with_folds(listed, rows).collect()))
+    b = sorted(map(tuple, score_with_folds(unlisted, rows).collect()))
     assert a == b and len(a) == N_PAIRS

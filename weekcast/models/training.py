@@ -1,101 +1,64 @@
-"""Training and scoring of the purchase and quantity models over time folds.
+"""Training of the purchase and quantity models over time folds.
 
-Per fold the design matrix (category codes learned from the fold's training
-rows) is built once and checkpointed to the shared folder, so every target's
-fit reads a short lineage instead of replaying the feature plan.  Purchase
-classifiers are MLlib boosted trees with positive rows weighted by
-``max(1, negatives / positives)``; their number of rounds is chosen from the
-validation log-loss of every prefix.  Quantity models minimise absolute
-error with the median-step booster.  Only fold bounds, class weights,
-metrics and fitted models reach the driver.
+All models of all folds are independent of each other, so they are trained
+in one Spark job. Purchase classifiers give rows with a purchase the weight
+``max(1, negatives / positives)``. Metrics are taken on all validation rows
+of a fold, scored in one pass.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast import spec
-from weekcast.models.boosting import Booster, BoostParams, choose_rounds, fit_booster
-from weekcast.models.design import FEATURES, fill_inputs, fit_design, index_col, largest_category, to_matrix
+from weekcast.models.boosting import BoostParams, Deal, Fit, fit_forests
+from weekcast.models.forest import Forest, add_predictions
 from weekcast.operators import metrics, splits
+from weekcast.session import materialize
 
-
-@dataclass(frozen=True)
-class ClassifierParams:
-    """MLlib boosted-tree settings of the purchase classifiers."""
-
-    max_rounds: int = 5000
-    patience: int = 200
-    rounds_without_validation: int = 500
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    min_instances_per_node: int = 200
-    max_bins: int = 255
-    subsampling_rate: float = 0.8
-    feature_fraction: float = 0.8
+#: Loss of the quantity models by the name that runs are configured with.
+QTY_OBJECTIVES = {
+    "regression_l1": "absolute", "regression": "squared", "huber": "huber", "poisson": "poisson", "tweedie": "tweedie",
+}
 
 
 @dataclass(frozen=True)
 class TrainConfig:
-    """What to train.  The defaults are the full-size production settings."""
+    """What to train."""
 
     val_weeks: int = 6
     cv_folds: int = 1
     seed: int = 42
-    purchase: ClassifierParams = ClassifierParams()
-    quantity: BoostParams = BoostParams(objective="absolute")
+    purchase: BoostParams = BoostParams("logistic")
+    quantity: BoostParams = BoostParams("absolute")
     two_stage: bool = False
     cond_log1p: bool = True
     cfg: spec.FeatureConfig = spec.DEFAULT_CONFIG
-    parallelism: int = 4
-    # Quantity loss: "regression_l1" (absolute), "regression" (squared),
-    # "huber", "poisson" or "tweedie".
     qty_objective: str = "regression_l1"
+    deal: Deal = Deal()
 
     def __post_init__(self):
         if self.two_stage and self.cv_folds > 1:
             raise ValueError("two-stage quantities need a single fold: their method is chosen on one validation block")
-
-
-# A small round budget for interactive runs and checks on laptop-sized data.
-QUICK_CONFIG = TrainConfig(
-    purchase=ClassifierParams(
-        max_rounds=20, patience=6, rounds_without_validation=20, learning_rate=0.2,
-        max_depth=5, min_instances_per_node=50, max_bins=32,
-    ),
-    quantity=BoostParams(
-        objective="absolute", learning_rate=0.35, max_depth=5, min_instances_per_node=50,
-        max_bins=32, max_rounds=8, patience=3, rounds_without_validation=8,
-    ),
-    parallelism=8,
-)
+        if self.qty_objective not in QTY_OBJECTIVES:
+            raise ValueError(f"qty_objective must be one of {tuple(QTY_OBJECTIVES)}")
 
 
 @dataclass
 class FoldModels:
-    fold: int
-    design: PipelineModel
-    purchase: dict = field(default_factory=dict)
-    quantity: dict = field(default_factory=dict)
-    conditional: dict = field(default_factory=dict)
-    report: list = field(default_factory=list)
-
-
-# -- fold data ----------------------------------------------------------------
+    """Models of one fold by target; buyers' quantities are under ``cond_1w`` and ``cond_2w``."""
 
+    fold: int
+    models: dict[str, Forest] = field(default_factory=dict)
+    report: list[dict] = field(default_factory=list)
 
-def fold_rows(features: DataFrame, val_weeks: int, cv_folds: int) -> DataFrame:
-    """Feature rows once per fold they belong to, with role 'train' or 'valid'."""
-    folds = splits.rolling_folds(features, val_weeks, cv_folds)
-    return splits.label_rows_with_folds(features, folds)
+    @property
+    def conditional(self) -> list[str]:
+        """Horizons with a model of buyers' quantities."""
+        return [h for h in spec.HORIZONS if f"cond_{h}" in self.models]
 
 
 def fold_filters(features: DataFrame, val_weeks: int, cv_folds: int) -> list[tuple[int, F.Column, F.Column]]:
@@ -108,217 +71,83 @@ def fold_filters(features: DataFrame, val_weeks: int, cv_folds: int) -> list[tup
     ]
 
 
-def fold_matrices(features: DataFrame, train_filter: F.Column, valid_filter: F.Column, inputs: list[str]):
-    """Design fitted on the fold's training rows, and both matrices checkpointed."""
-    train = features.filter(train_filter)
-    valid = features.filter(valid_filter)
-    design = fit_design(train, inputs)
-    keep = [spec.ID, *spec.PAIR_WEEK, *spec.TARGET_COLS]
-    mt = to_matrix(design, train, inputs, keep).checkpoint(eager=True)
-    mv = to_matrix(design, valid, inputs, keep).checkpoint(eager=True)
-    return design, mt, mv
-
-
-# -- single models ------------------------------------------------------------
-
-
-def positive_weight_of(rows: DataFrame, label: str) -> tuple[int, int, float]:
-    row = rows.agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    ).first()
-    pos, neg = int(row["pos"]), int(row["neg"])
-    return pos, neg, (max(1.0, neg / pos) if pos > 0 else 1.0)
-
-
-@dataclass
-class SizedClassifier:
-    """A fitted MLlib boosted-tree classifier used with its first ``rounds`` trees.
-
-    MLlib seeds round ``m`` with ``seed + m``, so the first ``k`` trees of a
-    longer fit are exactly the trees a fit of ``k`` rounds would build; the
-    validation-chosen size is applied by summing those trees instead of
-    fitting again.
-    """
-
-    model: GBTClassificationModel
-    rounds: int
-
-    @property
-    def trees(self) -> list:
-        return self.model.trees[: self.rounds]
-
-    def probability(self, df: DataFrame, out: str) -> DataFrame:
-        tmp = f"_p_{out}"
-        if self.rounds >= self.model.getNumTrees:
-            m = self.model.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(tmp)
-            return m.transform(df).withColumn(out, vector_to_array(F.col(tmp))[1]).drop(tmp)
-        margin = F.lit(0.0)
-        scored = df
-        parts = []
-        for i, (tree, weight) in enumerate(zip(self.trees, self.model.treeWeights[: self.rounds])):
-            col = f"_t{i}_{out}"
-            scored = tree.copy().setFeaturesCol(FEATURES).setPredictionCol(col).transform(scored)
-            margin = margin + F.lit(float(weight)) * F.col(col)
-            parts.append(col)
-        # MLlib's logistic loss: p = 1 / (1 + exp(-2 * margin)).
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-        return scored.withColumn(out, prob.cast("double")).drop(*parts)
-
-
-def fit_classifier(
-    train: DataFrame, valid: DataFrame | None, label: str, params: ClassifierParams, seed: int, max_bins: int
-) -> tuple[SizedClassifier, list[float], int]:
-    """Weighted MLlib classifier sized on validation log-loss."""
-    _, _, weight = positive_weight_of(train, label)
-    tr = train.withColumn("_w", F.when(F.col(label) == 1, F.lit(weight)).otherwise(F.lit(1.0)))
-    has_valid = valid is not None and not valid.isEmpty()
-    rounds = params.max_rounds if has_valid else params.rounds_without_validation
-    model = GBTClassifier(
-        featuresCol=FEATURES, labelCol=label, weightCol="_w", maxIter=rounds,
-        stepSize=params.learning_rate, maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_instances_per_node, maxBins=max_bins,
-        subsamplingRate=params.subsampling_rate,
-        featureSubsetStrategy=str(params.feature_fraction), seed=seed,
-    ).fit(tr)
-    curve: list[float] = []
-    best = model.getNumTrees
-    if has_valid:
-        curve = [float(x) for x in model.evaluateEachIteration(valid.withColumn("_w", F.lit(1.0)))]
-        best, _ = choose_rounds(curve, params.patience, params.max_rounds)
-    return SizedClassifier(model, best), curve, best
-
-
-def classifier_probability(model: SizedClassifier, df: DataFrame, out: str) -> DataFrame:
-    return model.probability(df, out)
-
-
-# -- per fold -----------------------------------------------------------------
-
-
-def _seed(cfg: TrainConfig, target_index: int, fold: int) -> int:
-    return cfg.seed + 10 * target_index + fold
-
-
-def _fit_target(mt: DataFrame, mv: DataFrame, design: PipelineModel, target: str, ti: int, fold: int,
-                cfg: TrainConfig):
-    tr = mt.filter(F.col(target).isNotNull())
-    va = mv.filter(F.col(target).isNotNull())
-    n_train, n_valid = tr.count(), va.count()
-    seed = _seed(cfg, ti, fold)
-    if target in spec.PURCHASE_TARGETS:
-        max_bins = max(cfg.purchase.max_bins, largest_category(design))
-        model, curve, best = fit_classifier(tr, va, target, cfg.purchase, seed, max_bins)
-        scored = classifier_probability(model, va, "_score")
-        metric = metrics.roc_auc(scored, target, "_score").first()["auc"] if n_valid else None
-    else:
-        model = fit_quantity(tr, va if n_valid else None, target, cfg, seed, design)
-        best, curve = getattr(model, "best_iteration", 1), getattr(model, "curve", [])
-        scored = predict_quantity(model, va, "_score")
-        metric = (
-            scored.agg(F.avg(F.abs(F.col(target) - F.greatest(F.col("_score"), F.lit(0.0))))).first()[0]
-            if n_valid else None
-        )
-    report = {"target": target, "fold": fold, "n_train": n_train, "n_valid": n_valid,
-              "metric": metric, "best_iteration": int(best), "curve": curve}
-    return model, report
-
-
-def fit_quantity(train: DataFrame, valid: DataFrame | None, label: str, cfg: TrainConfig, seed: int,
-                 design: PipelineModel):
-    """Quantity regressor for ``cfg.qty_objective``.
-
-    Absolute and squared losses use the booster; Huber is MLlib's robust
-    linear regression; Poisson and Tweedie are MLlib generalized linear models
-    with a log link.
-    """
-    objective = cfg.qty_objective
-    if objective in ("regression_l1", "regression"):
-        loss = "absolute" if objective == "regression_l1" else "squared"
-        params = replace(cfg.quantity, objective=loss, seed=seed,
-                         max_bins=max(cfg.quantity.max_bins, largest_category(design)))
-        return fit_booster(train, label, params, valid)
-    if objective == "huber":
-        return LinearRegression(featuresCol=FEATURES, labelCol=label, loss="huber", maxIter=50).fit(train)
-    if objective in ("poisson", "tweedie"):
-        glm = GeneralizedLinearRegression(
-            featuresCol=FEATURES, labelCol=label, family=objective, maxIter=25, regParam=1e-3
-        )
-        glm = glm.setLink("log") if objective == "poisson" else glm.setVariancePower(1.5).setLinkPower(0.0)
-        if negative := train.filter(F.col(label) < 0).count():
-            raise ValueError(f"{negative} rows have a negative {label}, which a {objective} loss can't take")
-        return glm.fit(train)
-    raise ValueError(f"unknown quantity objective {objective!r}")
-
-
-def predict_quantity(model, df: DataFrame, out: str) -> DataFrame:
-    if isinstance(model, Booster):
-        return model.predict(df, out)
-    return model.copy().setPredictionCol(out).transform(df)
-
-
-def _fit_conditional(mt: DataFrame, mv: DataFrame, design: PipelineModel, horizon: str, hi: int,
-                     cfg: TrainConfig):
-    p_col, q_col = spec.HORIZONS[horizon]
-    buyers = mt.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull())
-    if buyers.isEmpty():
-        return None
-    label = F.log1p(F.col(q_col)) if cfg.cond_log1p else F.col(q_col)
-    params = replace(cfg.quantity, seed=cfg.seed + 12 + hi,
-                     max_bins=max(cfg.quantity.max_bins, largest_category(design)))
-    vb = mv.filter((F.col(p_col) == 1) & F.col(q_col).isNotNull()).withColumn("_cond", label)
-    return fit_booster(buyers.withColumn("_cond", label), "_cond", params, vb)
+def _days(date) -> int:
+    return date.toordinal() - 719_163  # days since 1970-01-01
+
+
+def _counts(rows: DataFrame, folds: list[tuple]) -> dict[tuple[int, str], tuple[int, int, float]]:
+    """Training rows, validation rows and positive weight per fold and target, from one pass."""
+    day, sums = F.col("day"), {}
+    for k, first, last in folds:
+        for target in spec.TARGET_COLS:
+            known, train = F.col(target).isNotNull(), day < _days(first)
+            sums[k, target, "train"] = known & train
+            sums[k, target, "valid"] = known & day.between(_days(first), _days(last))
+            sums[k, target, "pos"] = (F.col(target) == 1) & train
+    row = rows.agg(*[F.count_if(condition).alias(str(i)) for i, condition in enumerate(sums.values())]).first()
+    n = dict(zip(sums, row))
+    weight = lambda pos, total: max(1.0, (total - pos) / pos) if pos else 1.0
+    return {
+        (k, t): (n[k, t, "train"], n[k, t, "valid"], weight(n[k, t, "pos"], n[k, t, "train"])) for k, _, _ in folds for t in spec.TARGET_COLS
+    }
+
+
+def _fits(folds: list[tuple], counts: dict, cfg: TrainConfig) -> list[Fit]:
+    quantity = replace(cfg.quantity, objective=QTY_OBJECTIVES[cfg.qty_objective])
+    fits = []
+    for k, first, last in folds:
+        for i, target in enumerate(spec.TARGET_COLS):
+            params = cfg.purchase if target in spec.PURCHASE_TARGETS else quantity
+            fits.append(Fit(f"{k}/{target}", target, _days(first), _days(last), params, counts[k, target][2], cfg.seed + 10 * i + k))
+        for i, h in enumerate(spec.HORIZONS if cfg.two_stage else ()):
+            fits.append(Fit(f"{k}/cond_{h}", f"cond_{h}", _days(first), _days(last), replace(cfg.quantity, objective="absolute"), seed=cfg.seed + 12 + i))
+    return fits
+
+
+def fold_metrics(rows: DataFrame, fold: FoldModels) -> dict[str, float | None]:
+    """AUC of each purchase model and mean absolute error of each quantity model on ``rows``."""
+    scored = materialize(
+        score_fold(fold, rows, "__score").select(*spec.TARGET_COLS, *[f"{t}__score" for t in spec.TARGET_COLS if t in fold.models]), "fold-scores"
+    )
+    out = {}
+    for target in fold.models:
+        score = f"{target}__score"
+        if target in spec.PURCHASE_TARGETS:
+            row = metrics.roc_auc(scored, target, score).first()
+            out[target] = row["auc"] if row else None
+        elif target in spec.QTY_TARGETS:
+            row = metrics.mean_absolute_error(scored, target, F.greatest(F.col(score), F.lit(0.0))).first()
+            out[target] = row["mae"] if row else None
+    return out
 
 
 def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
-    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks.
-
-    The models of all folds and targets are independent, so they are fitted
-    concurrently from ``cfg.parallelism`` threads; each fit is its own set of
-    Spark jobs, which keeps the cluster busy while one fit waits on small
-    per-round jobs.
-    """
+    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks."""
     inputs = spec.model_input_cols(cfg.cfg)
-    # The feature plan runs once; folds are week ranges of the checkpoint,
-    # so no row is copied per fold.
-    stored = features.checkpoint(eager=True)
-    folds = []
-    for k, train_filter, valid_filter in fold_filters(stored, cfg.val_weeks, cfg.cv_folds):
-        design, mt, mv = fold_matrices(stored, train_filter, valid_filter, inputs)
-        folds.append((FoldModels(k, design), mt, mv))
-    with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
-        fits = {
-            (k, target): pool.submit(_fit_target, mt, mv, fm.design, target, ti, k, cfg)
-            for k, (fm, mt, mv) in enumerate(folds)
-            for ti, target in enumerate(spec.TARGET_COLS)
-        }
-        conds = {}
-        if cfg.two_stage:
-            fm, mt, mv = folds[0]
-            conds = {h: pool.submit(_fit_conditional, mt, mv, fm.design, h, hi, cfg)
-                     for hi, h in enumerate(spec.HORIZONS)}
-        for k, (fm, _, _) in enumerate(folds):
-            for target in spec.TARGET_COLS:
-                model, report = fits[(k, target)].result()
-                (fm.purchase if target in spec.PURCHASE_TARGETS else fm.quantity)[target] = model
-                fm.report.append(report)
-        for h, fut in conds.items():
-            booster = fut.result()
-            if booster is not None:
-                folds[0][0].conditional[h] = booster
-    return [fm for fm, _, _ in folds]
-
-
-# -- scoring ------------------------------------------------------------------
-
-
-def score_fold(models: FoldModels, rows: DataFrame, inputs: list[str], suffix: str) -> DataFrame:
-    """Add this fold's four (and conditional) outputs as ``<target><suffix>``."""
-    df = models.design.transform(fill_inputs(rows, inputs))
-    for target, model in models.purchase.items():
-        df = classifier_probability(model, df, f"{target}{suffix}")
-    for target, model in models.quantity.items():
-        df = predict_quantity(model, df, f"{target}{suffix}")
-    for h, booster in models.conditional.items():
-        df = booster.predict(df, f"cond_{h}{suffix}")
-    codes = [index_col(c) for c in spec.CATEGORICAL_COLS]
-    return df.drop(FEATURES, *codes)
+    needed = dict.fromkeys([*spec.PAIR_WEEK, *inputs, *spec.TARGET_COLS])
+    rows = features.select(*needed).withColumn("day", F.unix_date(spec.WEEK))
+    for h, (bought, quantity) in spec.HORIZONS.items():
+        label = F.log1p(quantity) if cfg.cond_log1p else F.col(quantity)
+        rows = rows.withColumn(f"cond_{h}", F.when(F.col(bought) == 1, label))
+    rows = materialize(rows, "training-rows")
+    folds = splits.fold_bounds(splits.distinct_weeks(rows), cfg.val_weeks, cfg.cv_folds)
+    counts = _counts(rows, folds)
+    forests = fit_forests(rows, _fits(folds, counts, cfg), inputs, cfg.deal)
+    out = []
+    for k, first, last in folds:
+        fold = FoldModels(k, {name.split("/", 1)[1]: forest for name, forest in forests.items() if name.startswith(f"{k}/")})
+        measured = fold_metrics(rows.where(F.col("day").between(_days(first), _days(last))), fold)
+        for target in spec.TARGET_COLS:
+            n_train, n_valid, _ = counts[k, target]
+            forest = fold.models.get(target)
+            fold.report.append({
+                "target": target, "fold": k, "n_train": n_train, "n_valid": n_valid, "metric": measured.get(target),
+                "best_iteration": forest.rounds if forest else 0, "curve": forest.losses if forest else [],
+            })
+        out.append(fold)
+    return out
+
+
+def score_fold(fold: FoldModels, rows: DataFrame, suffix: str) -> DataFrame:
+    """Add this fold's outputs as ``<target><suffix>`` and ``cond_<horizon><suffix>``."""
+    return add_predictions(rows, {f"{name}{suffix}": forest for name, forest in fold.models.items()})

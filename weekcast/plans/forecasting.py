@@ -1,8 +1,8 @@
 """Training, sizing, bundling and scoring jobs of the forecaster.
 
-Fitted models are kept per Spark application and data folder, so jobs that
-need the same fold models (for example cross-validation, scoring and the
-bundle round trip) train them once per process.
+Fitted models are kept per Spark application and content of the panel, so
+jobs that need the same fold models (for example cross-validation, scoring
+and the bundle round trip) train them once per process.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +19,24 @@ from pyspark.sql.utils import AnalysisException
 from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
 from weekcast.models import bundle as bundles
-from weekcast.models.boosting import Booster
-from weekcast.models.training import (
-    QUICK_CONFIG,
-    FoldModels,
-    SizedClassifier,
-    TrainConfig,
-    fold_filters,
-    score_fold,
-    train_folds,
-)
+from weekcast.models.forest import add_predictions
+from weekcast.models.training import FoldModels, TrainConfig, fold_filters, score_fold, train_folds
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
 from weekcast.plans.train_features import build_train_features
 from weekcast.session import work_dir
 from weekcast.sources.panel import read_panel, read_scoring_rows
-from weekcast.sources.predictions_io import write_predictions_csv
+from weekcast.sources.predictions_io import read_predictions_csv, write_predictions_csv
 from weekcast.sources.runlog import RUN_LOG_SCHEMA, append_run_record
 
-HOLDOUT = replace(QUICK_CONFIG, val_weeks=6, cv_folds=1, two_stage=True)
-CROSS_VALIDATION = replace(QUICK_CONFIG, val_weeks=6, cv_folds=3)
+HOLDOUT = TrainConfig(val_weeks=6, cv_folds=1, two_stage=True)
+CROSS_VALIDATION = TrainConfig(val_weeks=6, cv_folds=3)
 _FITTED: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    panel = read_panel(spark, data_dir)
+    content = panel.agg(F.count("*"), F.sum(F.xxhash64(*panel.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, *content, name)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
@@ -67,7 +61,6 @@ def cv_models(spark: SparkSession, data_dir: str) -> list[FoldModels]:
 def score_with_folds(
     folds: list[FoldModels],
     rows: DataFrame,
-    feature_names: list[str],
     use_two_stage: dict[str, bool] | None = None,
     cond_log1p: bool = True,
 ) -> DataFrame:
@@ -77,9 +70,7 @@ def score_with_folds(
     purchase probability times the conditional quantity.
     """
     use_two_stage = use_two_stage or {}
-    df = rows
-    for fm in folds:
-        df = score_fold(fm, df, feature_names, f"__f{fm.fold}")
+    df = add_predictions(rows, {f"{name}__f{fm.fold}": model for fm in folds for name, model in fm.models.items()})
     out = {}
     for target in spec.TARGET_COLS:
         out[target] = mean_of([F.col(f"{target}__f{fm.fold}") for fm in folds])
@@ -132,7 +123,7 @@ def _per_target(scored: DataFrame, targets: tuple[str, ...], value: str) -> Data
 def _holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = holdout_models(spark, data_dir)[0]
     valid = _validation_rows(spark, data_dir, HOLDOUT)
-    return score_fold(fm, valid, spec.model_input_cols(), "__pred")
+    return score_fold(fm, valid, "__pred")
 
 
 def purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +212,7 @@ def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring row scored by the cross-validated fold models."""
-    return score_with_folds(cv_models(spark, data_dir), scoring_inputs(spark, data_dir), spec.model_input_cols())
+    return score_with_folds(cv_models(spark, data_dir), scoring_inputs(spark, data_dir))
 
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +222,7 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest, folds = bundles.load_bundle(spark, path)
     if manifest != written:
         raise RuntimeError("manifest read back differs from the one written")
-    return score_with_folds(folds, scoring_inputs(spark, data_dir), manifest["feature_names"])
+    return score_with_folds(folds, scoring_inputs(spark, data_dir))
 
 
 def fold_report(folds: list[FoldModels]) -> dict:
@@ -283,7 +274,7 @@ def train_and_save(
     if cfg.two_stage and folds[0].conditional:
         _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
         valid = features.filter(valid_filter)
-        scored = score_fold(folds[0], valid, spec.model_input_cols(cfg.cfg), "__pred")
+        scored = score_fold(folds[0], valid, "__pred")
         use_two_stage = {r["horizon"]: bool(r["use_two_stage"]) for r in method_choice(scored, cfg.cond_log1p).collect()}
     report = fold_report(folds)
     manifest = bundles.save_bundle(
@@ -336,39 +327,23 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     history = choose_history(spark, f"{path}/cache", lambda: _features(spark, data_dir))
     inputs = scoring_inputs(spark, data_dir, history)
     use = {"1w": manifest["qty_use_two_stage_1w"], "2w": manifest["qty_use_two_stage_2w"]}
-    out = score_with_folds(folds, inputs, manifest["feature_names"], use, manifest["qty_cond_log1p"])
-    write_predictions_csv(out, work_dir(spark, "submission") + "/submission.csv")
-    return out
-
-
-def model_importances(fm: FoldModels, feature_names: list[str]) -> list[tuple[str, int, str, float]]:
-    """(target, fold, feature, importance) of one fold's tree models, summing to 1 per model.
-
-    Boosters average the split importances of their trees; linear quantity
-    models have no split importance and are skipped.
-    """
-    out = []
-    for target, model in {**fm.purchase, **fm.quantity}.items():
-        if isinstance(model, Booster):
-            if not model.trees:
-                continue
-            total = [0.0] * len(feature_names)
-            for tree in model.trees:
-                for i, v in enumerate(tree.featureImportances.toArray()):
-                    total[i] += float(v)
-        elif isinstance(model, SizedClassifier):
-            total = [0.0] * len(feature_names)
-            for tree in model.trees:
-                for i, v in enumerate(tree.featureImportances.toArray()):
-                    total[i] += float(v)
-        else:
-            continue
-        norm = sum(total) or 1.0
-        out += [(target, fm.fold, name, v / norm) for name, v in zip(feature_names, total)]
-    return out
+    out = score_with_folds(folds, inputs, use, manifest["qty_cond_log1p"])
+    path = work_dir(spark, "submission") + "/submission.csv"
+    write_predictions_csv(out, path)
+    return read_predictions_csv(spark, path)
+
+
+def model_importances(fm: FoldModels) -> list[tuple[str, int, str, float]]:
+    """(target, fold, feature, importance) of one fold's models, summing to 1 per model."""
+    return [
+        (target, fm.fold, name, float(share))
+        for target, model in fm.models.items()
+        if target in spec.TARGET_COLS
+        for name, share in zip(model.inputs, model.importance())
+    ]
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split importance of every model input in the held-out models, per target."""
-    rows = [r for fm in holdout_models(spark, data_dir) for r in model_importances(fm, spec.model_input_cols())]
+    rows = [r for fm in holdout_models(spark, data_dir) for r in model_importances(fm)]
     return spark.createDataFrame(rows, "target string, fold int, feature string, importance double")
