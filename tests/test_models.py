@@ -226,3 +226,36 @@ def test_bundle_loads_default_names_without_model_list(spark, trained, scratch):
     a = sorted(map(tuple, score_with_folds(listed, rows).collect()))
     b = sorted(map(tuple, score_with_folds(unlisted, rows).collect()))
     assert a == b and len(a) == N_PAIRS
+
+
+def test_older_history_costs_accuracy(trained):
+    """Purchases come in a fixed rhythm, which the history frozen at the cut shows less and less of."""
+    from weekcast.plans.backtest import serving_metrics
+
+    features, folds = trained
+    rows = {(r.target, r.weeks_ahead): r for r in serving_metrics(features, folds[0], 4).collect()}
+    assert set(rows) == {(t, w) for t in spec.TARGET_COLS for w in range(5)}
+    labelled = features.where(F.col(spec.WEEK) >= F.lit(START + dt.timedelta(days=7 * (N_WEEKS - 4)))).count()
+    for target in spec.TARGET_COLS:
+        whole = rows[target, 0]
+        assert whole.n_rows == labelled == sum(rows[target, w].n_rows for w in range(1, 5))
+        report = next(r for r in folds[0].report if r["target"] == target)
+        assert whole.fresh_metric == pytest.approx(report["metric"])
+    assert rows[spec.TARGET_P1, 0].served_metric < rows[spec.TARGET_P1, 0].fresh_metric - 0.05
+    assert rows[spec.TARGET_Q1, 0].served_metric > rows[spec.TARGET_Q1, 0].fresh_metric
+
+
+def test_restarted_comparison_trains_only_what_is_missing(spark, trained, scratch):
+    from weekcast.plans.forecasting import compare_objectives
+    from weekcast.sources.runlog import read_run_log
+
+    features, _ = trained
+    cfg = replace(CONFIG, two_stage=False)
+    (first,) = compare_objectives(spark, features, scratch, ("regression_l1",), cfg).collect()
+    both = {r.qty_objective: r for r in compare_objectives(spark, features, scratch, ("regression_l1", "poisson"), cfg).collect()}
+    assert both["regression_l1"].run_id == first.run_id and sorted(r.rank for r in both.values()) == [1, 2]
+    assert both["poisson"].purchase_1w_mean_auc == pytest.approx(first.purchase_1w_mean_auc)  # trained again, with the same result
+    log = read_run_log(spark, f"{scratch}/runs.jsonl").collect()
+    assert len(log) == 2
+    for record in log:
+        assert both[record.args.qty_objective].qty_1w_mean_mae == record.qty_1w_mean_mae

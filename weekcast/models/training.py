@@ -121,8 +121,12 @@ def fold_metrics(rows: DataFrame, fold: FoldModels) -> dict[str, float | None]:
     return out
 
 
-def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
-    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks."""
+def train_folds(features: DataFrame, cfg: TrainConfig, purchase: list[FoldModels] | None = None) -> list[FoldModels]:
+    """Models for every fold of ``cfg``; fold 0 validates on the latest weeks.
+
+    Purchase models are taken from ``purchase``, folds trained before on the
+    same features and settings, if given.
+    """
     inputs = spec.model_input_cols(cfg.cfg)
     needed = dict.fromkeys([*spec.PAIR_WEEK, *inputs, *spec.TARGET_COLS])
     rows = features.select(*needed).withColumn("day", F.unix_date(spec.WEEK))
@@ -132,7 +136,9 @@ def train_folds(features: DataFrame, cfg: TrainConfig) -> list[FoldModels]:
     rows = materialize(rows, "training-rows")
     folds = splits.fold_bounds(splits.distinct_weeks(rows), cfg.val_weeks, cfg.cv_folds)
     counts = _counts(rows, folds)
-    forests = fit_forests(rows, _fits(folds, counts, cfg), inputs, cfg.deal)
+    known = {f"{fold.fold}/{t}": fold.models[t] for fold in purchase or () for t in spec.PURCHASE_TARGETS if t in fold.models}
+    fits = [fit for fit in _fits(folds, counts, cfg) if fit.name not in known]
+    forests = known | fit_forests(rows, fits, inputs, cfg.deal)
     out = []
     for k, first, last in folds:
         fold = FoldModels(k, {name.split("/", 1)[1]: forest for name, forest in forests.items() if name.startswith(f"{k}/")})

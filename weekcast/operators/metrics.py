@@ -51,25 +51,27 @@ def roc_auc(
 ) -> DataFrame:
     """AUC per group over rows with non-null label and score.
 
-    Returns ``groups + [n_pos, n_neg, auc]``; ``auc`` is null when a group
-    has only one class.  With ``exact=False`` each equal-frequency bucket
+    Returns ``groups + [n_pos, n_neg, auc]``, also for groups without such
+    rows; ``auc`` is null when a group lacks one of the classes.  With ``exact=False`` each equal-frequency bucket
     counts as one tie, which moves the result by at most about
     ``1.5 / n_buckets`` (1024 buckets by default).
     """
     groups = list(groups or [])
     n_buckets = n_buckets or (256 if exact else 1024)
-    rows = df.filter(F.col(label).isNotNull() & F.col(score).isNotNull())
-    counts = rows.groupBy(*groups, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"),
+    # Rows without label or score share one null score and count for nothing.
+    known = F.when(F.col(label).isNotNull(), F.col(score).cast("double"))
+    rows = df.select(*groups, F.col(label).alias("_y"), known.alias("_s"))
+    counts = rows.groupBy(*groups, "_s").agg(
+        F.count_if(F.col("_s").isNotNull() & (F.col("_y") == 1)).alias("_pos"),
+        F.count_if(F.col("_s").isNotNull() & (F.col("_y") == 0)).alias("_neg"),
     )
     if exact:
         bucketed = _score_buckets(counts, "_s", n_buckets, 0.5 / max(n_buckets, 1))
     else:
         # Equal-frequency buckets: treating a bucket as one tie then moves the
         # result by at most about 1.5 / n_buckets.
-        scores = rows.select(F.col(score).cast("double").alias("_s"))
-        bucketed = _score_buckets(counts, "_s", n_buckets, 0.25 / max(n_buckets, 1), sample_of=scores)
+        bucketed = _score_buckets(counts, "_s", n_buckets, 0.25 / max(n_buckets, 1), sample_of=rows.select("_s"))
+    bucketed = bucketed.withColumn("_bucket", F.coalesce("_bucket", F.lit(-1.0)))  # that of the null score
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(
         F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
     )
@@ -119,14 +121,12 @@ def roc_auc(
 def mean_absolute_error(
     df: DataFrame, label: str, forecast: str | F.Column, groups: list[str] | None = None
 ) -> DataFrame:
-    """``groups + [n, mae]`` over rows where label and forecast are non-null."""
+    """``groups + [n, mae]`` over rows where label and forecast are non-null; a group without any has 0 and null."""
     groups = list(groups or [])
     f = F.col(forecast) if isinstance(forecast, str) else forecast
-    rows = df.select(*groups, F.col(label).cast("double").alias("_y"), f.cast("double").alias("_f"))
-    rows = rows.filter(F.col("_y").isNotNull() & F.col("_f").isNotNull())
-    return rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg(F.abs(F.col("_y") - F.col("_f"))).cast("double").alias("mae"),
+    error = F.abs(F.col(label).cast("double") - f.cast("double"))
+    return df.select(*groups, error.alias("_error")).groupBy(*groups).agg(
+        F.count("_error").cast("bigint").alias("n"), F.avg("_error").cast("double").alias("mae")
     )
 
 

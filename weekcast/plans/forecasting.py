@@ -8,9 +8,10 @@ and the bundle round trip) train them once per process.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, mean_of
 from weekcast.models import bundle as bundles
 from weekcast.models.forest import add_predictions
-from weekcast.models.training import FoldModels, TrainConfig, fold_filters, score_fold, train_folds
+from weekcast.models.training import QTY_OBJECTIVES, FoldModels, TrainConfig, fold_filters, score_fold, train_folds
+from weekcast.plans.runs import METRICS, leaderboard
 from weekcast.plans.scoring_features import align_features, build_scoring_features, history_state, train_feature_types
 from weekcast.plans.train_features import build_train_features
-from weekcast.session import work_dir
+from weekcast.session import materialize, work_dir
 from weekcast.sources.panel import read_panel, read_scoring_rows
 from weekcast.sources.predictions_io import read_predictions_csv, write_predictions_csv
-from weekcast.sources.runlog import RUN_LOG_SCHEMA, append_run_record
+from weekcast.sources.runlog import RUN_LOG_SCHEMA, append_run_record, read_run_log
 
 HOLDOUT = TrainConfig(val_weeks=6, cv_folds=1, two_stage=True)
 CROSS_VALIDATION = TrainConfig(val_weeks=6, cv_folds=3)
@@ -42,7 +44,8 @@ def _memo(spark: SparkSession, data_dir: str, name: str, build):
     return _FITTED[key]
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features of the stored panel."""
     return build_train_features(read_panel(spark, data_dir))
 
 
@@ -52,7 +55,7 @@ def holdout_models(spark: SparkSession, data_dir: str) -> list[FoldModels]:
 
 
 def cv_models(spark: SparkSession, data_dir: str) -> list[FoldModels]:
-    return _memo(spark, data_dir, "cv", lambda: train_folds(_features(spark, data_dir), CROSS_VALIDATION))
+    return _memo(spark, data_dir, "cv", lambda: train_folds(panel_features(spark, data_dir), CROSS_VALIDATION))
 
 
 # -- scoring ------------------------------------------------------------------
@@ -91,13 +94,13 @@ def score_with_folds(
 def scoring_inputs(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Point-in-time inputs of the scoring rows aligned to the training order."""
     if history is None:
-        history = _features(spark, data_dir)
+        history = panel_features(spark, data_dir)
     feats = build_scoring_features(read_scoring_rows(spark, data_dir), history_state(history))
     return align_features(feats, spec.model_input_cols(), train_feature_types())
 
 
 def _validation_rows(spark: SparkSession, data_dir: str, cfg: TrainConfig) -> DataFrame:
-    features = _features(spark, data_dir)
+    features = panel_features(spark, data_dir)
     _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
     return features.filter(valid_filter)
 
@@ -262,14 +265,16 @@ def training_features(
 
 def train_and_save(
     spark: SparkSession, features: DataFrame, bundle_path: str, run_log_path: str, cfg: TrainConfig,
-    used_cache: bool = False, run_id: str | None = None,
+    used_cache: bool = False, run_id: str | None = None, purchase: list[FoldModels] | None = None,
 ) -> list[FoldModels]:
     """Fit all fold models, choose two-stage per horizon, save, and log the run with its settings.
 
     A run that is started again under the same ``run_id`` is logged once.
+    ``purchase`` may hold the folds of a run that differs in its quantity
+    models only; its purchase models are then taken over.
     """
     started = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
-    folds = train_folds(features, cfg)
+    folds = train_folds(features, cfg, purchase)
     use_two_stage = {}
     if cfg.two_stage and folds[0].conditional:
         _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
@@ -302,8 +307,8 @@ def forecaster_bundle(spark: SparkSession, data_dir: str) -> tuple[str, list[Fol
 
         path = work_dir(spark, "forecaster")
         # Features are computed once into the cache; training and scoring read it.
-        write_feature_cache(spark, _features(spark, data_dir), f"{path}/cache")
-        features = training_features(spark, lambda: _features(spark, data_dir), f"{path}/cache")
+        write_feature_cache(spark, panel_features(spark, data_dir), f"{path}/cache")
+        features = training_features(spark, lambda: panel_features(spark, data_dir), f"{path}/cache")
         folds = train_and_save(
             spark, features, f"{path}/bundle", f"{path}/runs.jsonl", HOLDOUT, used_cache=True
         )
@@ -312,6 +317,40 @@ def forecaster_bundle(spark: SparkSession, data_dir: str) -> tuple[str, list[Fol
     return _memo(spark, data_dir, "forecaster", build)
 
 
+def compare_objectives(
+    spark: SparkSession, features: DataFrame, folder: str, objectives: tuple[str, ...] = tuple(QTY_OBJECTIVES), cfg: TrainConfig = TrainConfig()
+) -> DataFrame:
+    """One run per quantity objective, logged in ``folder``, with the best by proxy score first.
+
+    All else in ``cfg`` stays the same, so the purchase models are trained
+    once, with the first run. Run ids are made from the folder and objective: a
+    comparison that is started again on the same folder trains again only the
+    runs that aren't logged yet.
+    """
+    log, purchase = f"{folder}/runs.jsonl", None
+    ids = {name: hashlib.sha256(f"{folder}/{name}".encode()).hexdigest()[:12] for name in objectives}
+    try:
+        done = {row.run_id for row in read_run_log(spark, log).select("run_id").collect()}
+    except AnalysisException:
+        done = set()
+    for name, run_id in ids.items():
+        if run_id not in done:
+            run = replace(cfg, qty_objective=name)
+            bundle = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
+            purchase = train_and_save(spark, features, bundle, log, run, run_id=run_id, purchase=purchase)
+    runs = read_run_log(spark, log).where(F.col("run_id").isin(*ids.values()))
+    ranked = leaderboard(runs, top=len(ids)).select("rank", "run_id", "proxy_score")
+    return ranked.join(runs.dropDuplicates(["run_id"]), "run_id").select(
+        "rank", "run_id", F.col("args.qty_objective").alias("qty_objective"), *METRICS, "proxy_score"
+    )
+
+
+def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecaster trained once per quantity objective, and the runs ranked."""
+    features = materialize(panel_features(spark, data_dir), "features")
+    return compare_objectives(spark, features, work_dir(spark, "comparison"))
+
+
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, size, save and log the forecaster; one report row per target and fold."""
     _, folds = forecaster_bundle(spark, data_dir)
@@ -324,7 +363,7 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path, _ = forecaster_bundle(spark, data_dir)
     manifest, folds = bundles.load_bundle(spark, f"{path}/bundle")
-    history = choose_history(spark, f"{path}/cache", lambda: _features(spark, data_dir))
+    history = choose_history(spark, f"{path}/cache", lambda: panel_features(spark, data_dir))
     inputs = scoring_inputs(spark, data_dir, history)
     use = {"1w": manifest["qty_use_two_stage_1w"], "2w": manifest["qty_use_two_stage_2w"]}
     out = score_with_folds(folds, inputs, use, manifest["qty_cond_log1p"])
