@@ -1,6 +1,7 @@
 """Hand-worked expectations on tiny panels built in the test."""
 
 import datetime as dt
+import random
 import math
 
 import pytest
@@ -176,7 +177,7 @@ def test_auc_with_ties(spark, exact):
 
 
 def test_auc_matches_brute_force(spark):
-    import random
+
 
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 1), float(rnd.randint(0, 30))) for _ in range(400)]
@@ -256,7 +257,7 @@ def test_text_parsing(spark):
 
 
 def test_approximate_auc_with_a_heavy_tied_score(spark):
-    import random
+
 
     rnd = random.Random(11)
     rows = []
@@ -286,3 +287,19 @@ def test_asof_join_compares_times_in_their_common_type(spark):
     days = spark.sql("SELECT 1 AS k, DATE'2024-03-04' AS t, 1 AS tag")
     moments = spark.sql("SELECT 1 AS k, TIMESTAMP'2024-03-03 10:00:00' AS rt, 'x' AS v UNION ALL SELECT 1, TIMESTAMP'2024-03-04 00:00:01', 'y'")
     assert asof_join_backward(days, moments, ["k"], "t", "rt").first().v == "x"
+
+
+def test_asof_join_moves_one_history_row_per_day(spark):
+    """Long histories against a search of every row; only rows that can be the latest one are kept for the join."""
+    from weekcast.operators.asof import _latest_candidates
+
+    draw, start = random.Random(8), dt.datetime(2024, 1, 1)
+    moment = lambda days: start + dt.timedelta(days=draw.randrange(days), hours=draw.randrange(0, 24, 6))
+    right = sorted({(k, moment(200)) for k in range(5) for _ in range(150)})
+    left = [(k, moment(230) if i % 4 else start + dt.timedelta(days=100, hours=6 * i % 24), i) for i, k in enumerate(list(range(6)) * 3)]
+    history = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(right)], "k int, rt timestamp, v int")
+    rows = spark.createDataFrame(left, "k int, t timestamp, tag int")
+    got = {r.tag: r.v for r in asof_join_backward(rows, history, ["k"], "t", "rt").collect()}
+    assert got == {i: max((v for v, (k2, t2) in enumerate(right) if k2 == k and t2 <= t), default=None) for k, t, i in left}
+    days = sorted({t.date() for _, t, _ in left})[:2]
+    assert _latest_candidates(history, days, ["k"], "rt").count() <= 5 * (2 + 2 * 4)

@@ -270,3 +270,7 @@ STREAM_HISTORY_STATE_SQL = (
 FROM features
 QUALIFY row_number() OVER (PARTITION BY customer_id, product_unit_variant_id ORDER BY week_start DESC) = 1"""
 )
+
+STREAM_CUSTOMER_WEEK_LAGS_SQL = (
+    "SELECT DISTINCT customer_id, week_start, " + ", ".join(spec.CUSTOMER_LAG_COLS) + f" FROM ({CUSTOMER_WEEK_LAGS_SQL})"
+)
