@@ -1,8 +1,8 @@
 """Hand-worked expectations on tiny panels built in the test."""
 
 import datetime as dt
-import random
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,8 +177,6 @@ def test_auc_with_ties(spark, exact):
 
 
 def test_auc_matches_brute_force(spark):
-
-
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 1), float(rnd.randint(0, 30))) for _ in range(400)]
     pos = [s for y, s in rows if y == 1]
@@ -257,8 +255,6 @@ def test_text_parsing(spark):
 
 
 def test_approximate_auc_with_a_heavy_tied_score(spark):
-
-
     rnd = random.Random(11)
     rows = []
     for i in range(3000):
