@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.tables import table, texts
-from weekcast.llm.word_hashes import mix
+from weekcast.llm.word_hashes import blocks_of_rows, mix
 
 #: Stands for a space inside pieces.
 SPACE_MARK = "▁"
@@ -32,7 +32,7 @@ _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Symbols that words of one length take up at most while they advance.
 CELLS = 100_000
 #: Words whose ids a worker remembers, about 200 bytes each, before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 
 def _running(chars: np.ndarray) -> np.ndarray:
@@ -175,7 +175,7 @@ def _tokenizer(model: bytes) -> PieceTokenizer:
 def _encoded(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
-        for batch in batches:
+        for batch in blocks_of_rows(batches):
             own = batch.column(1).to_pylist()
             ids, bounds = tokenizer.encode(own)
             flat = ids.tolist()

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.tables import stored, table, texts
+from weekcast.llm.word_hashes import blocks_of_rows
 
 #: How a byte-level pre-tokenizer splits text.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A pre-token with at least this share of all is common; so at most 2 million are.
 COMMON_SHARE = 5e-7
 #: Distinct pre-tokens that a task holds before it hands on their counts.
-HELD = 500_000
+HELD = 100_000
 
 
 def special_strings(tokenizer_json: str) -> list[str]:
@@ -63,7 +64,7 @@ def _vocabulary(specials: list[str]):
             seen.clear()
             return out
 
-        for batch in batches:
+        for batch in blocks_of_rows(batches):
             for text in batch.column(0).to_pylist():
                 seen.update(split(text)[0])
                 if len(seen) >= HELD:
@@ -91,7 +92,7 @@ def _frequencies(specials: list[str], common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, pieces = _splitter(specials), common.value
         get = pieces.get
-        for batch in batches:
+        for batch in blocks_of_rows(batches):
             ids, keys, sizes, names, times, known = [], [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found, total = split(text)

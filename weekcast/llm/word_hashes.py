@@ -15,6 +15,14 @@ _BACK = pow(_BASE, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def blocks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``BLOCK`` bytes, so that what is made of a slice stays small."""
+    for batch in batches:
+        rows = max(1, len(batch) * BLOCK // max(batch.nbytes, 1))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _byte_values(lower: bool) -> np.ndarray:
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
     if lower:
