@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -265,16 +266,15 @@ def training_features(
 
 def train_and_save(
     spark: SparkSession, features: DataFrame, bundle_path: str, run_log_path: str, cfg: TrainConfig,
-    used_cache: bool = False, run_id: str | None = None, purchase: list[FoldModels] | None = None,
+    used_cache: bool = False, run_id: str | None = None, folds: list[FoldModels] | None = None,
 ) -> list[FoldModels]:
     """Fit all fold models, choose two-stage per horizon, save, and log the run with its settings.
 
     A run that is started again under the same ``run_id`` is logged once.
-    ``purchase`` may hold the folds of a run that differs in its quantity
-    models only; its purchase models are then taken over.
+    ``folds`` may hold the run's models if they are trained already.
     """
     started = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
-    folds = train_folds(features, cfg, purchase)
+    folds = folds or train_folds(features, cfg)
     use_two_stage = {}
     if cfg.two_stage and folds[0].conditional:
         _, _, valid_filter = fold_filters(features, cfg.val_weeks, cfg.cv_folds)[0]
@@ -327,20 +327,25 @@ def compare_objectives(
     comparison that is started again on the same folder trains again only the
     runs that aren't logged yet.
     """
-    log, purchase = f"{folder}/runs.jsonl", None
+    log = f"{folder}/runs.jsonl"
     ids = {name: hashlib.sha256(f"{folder}/{name}".encode()).hexdigest()[:12] for name in objectives}
     try:
         done = {row.run_id for row in read_run_log(spark, log).select("run_id").collect()}
     except AnalysisException:
         done = set()
-    for name, run_id in ids.items():
-        if run_id not in done:
-            run = replace(cfg, qty_objective=name)
+    runs = {name: replace(cfg, qty_objective=name) for name in objectives if ids[name] not in done}
+    if runs:
+        first, *others = runs
+        trained = {first: train_folds(features, runs[first])}
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fits = {name: pool.submit(train_folds, features, runs[name], trained[first]) for name in others}
+            trained |= {name: fit.result() for name, fit in fits.items()}
+        for name, folds in trained.items():
             bundle = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
-            purchase = train_and_save(spark, features, bundle, log, run, run_id=run_id, purchase=purchase)
-    runs = read_run_log(spark, log).where(F.col("run_id").isin(*ids.values()))
-    ranked = leaderboard(runs, top=len(ids)).select("rank", "run_id", "proxy_score")
-    return ranked.join(runs.dropDuplicates(["run_id"]), "run_id").select(
+            train_and_save(spark, features, bundle, log, runs[name], run_id=ids[name], folds=folds)
+    logged = read_run_log(spark, log).where(F.col("run_id").isin(*ids.values()))
+    ranked = leaderboard(logged, top=len(ids)).select("rank", "run_id", "proxy_score")
+    return ranked.join(logged.dropDuplicates(["run_id"]), "run_id").select(
         "rank", "run_id", F.col("args.qty_objective").alias("qty_objective"), *METRICS, "proxy_score"
     )
 
