@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from weekcast.llm.license_notices import NOTICES, PLAIN_NOTICES, license_notices
 
 COLUMNS = "doc_id long, text string, hits string, label int"  # the last two clash with names in the operator

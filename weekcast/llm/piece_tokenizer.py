@@ -19,7 +19,6 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekcast.llm.tables import table, texts
 from weekcast.llm.word_hashes import blocks_of_rows, mix
