@@ -18,7 +18,6 @@ through lags and trailing frames that end at the previous row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekcast import spec
 from weekcast.functions.calendar import customer_age_weeks
