@@ -90,17 +90,40 @@ def test_near_duplicates_among_many_versions(spark):
     assert got == {i: i for i in range(1001)} | {1001: 0}
 
 
-def test_linked_sets_share_a_slice():
+def first_slices(grams, percent, order):
+    """The slices that a set keeps if the order of all slices is the one of ``order``."""
+    keys, needed = jaccard_join._slice_keys(grams, percent)
+    bands, kept = keys & np.uint64(127), []
+    for band in np.unique(bands):
+        own = keys[bands == band]
+        kept.append(own[np.argsort(own * order)][: len(own) + needed[bands == band][0]])
+    return np.concatenate(kept)
+
+
+def test_linked_sets_share_one_of_their_first_slices():
     draw = np.random.default_rng(1)
     for _ in range(2000):
         percent, n = int(draw.choice([70, 80, 90])), int(np.exp(draw.uniform(0, 6))) + 1
         union = np.unique(draw.integers(0, 2**64 - 1, n, dtype=np.uint64))
         gone = draw.permutation(len(union))[: len(union) * (100 - percent) // 100]
         cut = draw.integers(0, len(gone) + 1)
-        a, b = (jaccard_join._slice_keys(np.delete(union, x), percent) for x in (gone[:cut], gone[cut:]))
+        order = draw.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        a, b = (first_slices(np.delete(union, x), percent, order) for x in (gone[:cut], gone[cut:]))
         assert len(np.intersect1d(a, b))
 
 
+def test_quoted_passages_do_not_chain_texts(spark):
+    # Made-up texts of 200 words, each quoting two of 40 passages of 25 words, and a near copy of every twentieth.
+    draw = np.random.default_rng(4)
+    passages = draw.integers(0, 10**9, (40, 25))
+    texts = [np.concatenate([draw.integers(0, 10**9, 150), *passages[draw.integers(0, 40, 2)]]) for _ in range(1500)]
+    texts += [np.where(np.arange(200) == 9, 7, x) for x in texts[::20]]
+    docs = spark.createDataFrame([(i, " ".join(map(str, x))) for i, x in enumerate(texts)], "doc_id long, text string")
+    sketches = docs.mapInArrow(jaccard_join._sketches(5, 80, True), jaccard_join.SKETCHES)
+    sizes = [r["count"] for r in jaccard_join._coarse_regions(sketches).groupBy("component").count().collect()]
+    assert len(sizes) >= 75 and max(sizes) <= 4
+
+
 def test_connected(spark):
     chain = [(i, i + 1) for i in range(10, 40)] + [(50, 60), (60, 70), (1, 70), (5, 5)]
     got = {r.doc_id: r.component for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}

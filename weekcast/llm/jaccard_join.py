@@ -5,8 +5,10 @@ pivots: every document belongs to its nearest pivot, and one near a border is
 replicated to each region that could hold a partner. Unrelated texts all lie
 at distance 1 of any pivot, where pivots tell nothing apart. The first cut
 therefore compares slices of the sets: sets that differ in at most ``k``
-n-grams agree on one of any ``k + 1`` slices of the hash range. Documents that
-agree on a slice, directly or in chains, form a coarse region. Regions too
+n-grams agree on all but ``k`` slices of the hash range, so they agree on one
+of the ``k + 1`` rarest slices of each. Documents that meet in such a slice,
+directly or in chains, form a coarse region; a passage that many texts quote
+is common, so it chains them only where it makes up much of them. Regions too
 large for one task are cut by pivots again and again, and inside a task pivots
 go on excluding pairs by the triangle inequality.
 """
@@ -34,6 +36,12 @@ PIVOTS = 12
 CUTS = 3
 #: Ratio of the largest to the smallest set size in a size band.
 BAND = 1.5
+#: Slices with n-grams that a set should have, as a multiple of those in which linked sets may differ.
+FILLED = 1.6
+#: The lowest bits of a slice's key name its size band; the highest of them marks single n-grams.
+BAND_BITS = 7
+
+SKETCHES = "doc_id long, n_shingles long, set_key binary, slices array<struct<slice:long,needed:int>>"
 
 
 def _sets(texts: pa.Array, width: int, lower: bool) -> Iterator[tuple[int, np.ndarray]]:
@@ -49,55 +57,107 @@ def _sets(texts: pa.Array, width: int, lower: bool) -> Iterator[tuple[int, np.nd
 
 @cache
 def _slices(band: int, percent: int) -> tuple[int, int]:
-    """Most n-grams in which two linked sets of a band differ, and slices of which more than that have n-grams, as a rule."""
+    """Most n-grams in which two linked sets of a band differ, and slices of which ``FILLED`` times as many have n-grams, as a rule."""
     largest = math.ceil(BAND ** (band + 1))
     differ, smallest = largest * (100 - percent) // percent, BAND**band
     count = differ + 1
-    while count < 4 * differ and count * (1 - math.exp(-smallest / count)) < differ + 1 + math.sqrt(differ):
+    while count < 4 * differ and count * (1 - math.exp(-smallest / count)) < FILLED * (differ + 1) + math.sqrt(differ):
         count += 1
     return differ, count
 
 
-def _slice_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set; any two sets that link have one in common.
+def _slice_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a sorted set, and for each how many more keys of its band are needed than there are, usually a negative number.
 
-    Two sets share the size band of the smaller one. There, a set with n-grams
-    in more slices than the pair has differences has one slice untouched. Of
-    two sets with fewer filled slices, the lowest n-grams must overlap.
+    Two linked sets share the size band of the smaller one. There they differ
+    in at most ``differ`` slices, so whatever the order of all keys, they have
+    one in common among the first ``differ + 1`` of each. Of two sets with
+    fewer filled slices, the lowest n-grams must overlap.
     """
     n, out = len(grams), []
     mixed = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(0xA5A5)))])
     lowest, own = (int(math.log(x) / math.log(BAND) + 1e-9) for x in (-(-n * percent // 100), n))
+
+    def add(keys: np.ndarray, code: int, needed: int) -> None:
+        out.append((mix(keys) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(code), np.full(len(keys), needed, np.int32)))
+
     for band in range(lowest, own + 1):
         differ, count = _slices(band, percent)
         cuts = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(grams, cuts), [n]])
         filled = np.flatnonzero(ends[1:] > ends[:-1])
         salt = np.uint64(band << 40)
-        out.append(mix((mixed[ends[filled + 1]] - mixed[ends[filled]]) ^ mix(filled.astype(np.uint64) + salt)))
+        add((mixed[ends[filled + 1]] - mixed[ends[filled]]) ^ mix(filled.astype(np.uint64) + salt), band, differ + 1 - len(filled))
         if len(filled) <= differ:
-            out.append(mix(grams[: n - -(-n * percent // 100) + 1] ^ mix(np.full(1, ~salt))))
-    return np.concatenate(out)
+            add(grams[: n - -(-n * percent // 100) + 1] ^ mix(np.full(1, ~salt)), band | 1 << BAND_BITS - 1, 0)
+    return np.concatenate([keys for keys, _ in out]), np.concatenate([needed for _, needed in out])
 
 
 def _sketches(width: int, percent: int, lower: bool):
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, whole, keys = [], [], []
             for _, grams in _sets(batch.column(1), width, lower):
                 sizes.append(len(grams))
                 whole.append(np.concatenate([mix(grams), mix(grams ^ np.uint64(3))]).reshape(2, -1).sum(1).tobytes() if len(grams) else None)
-                keys.append(_slice_keys(grams, percent) if len(grams) else grams)
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
+                keys.append(_slice_keys(grams, percent) if len(grams) else nothing)
+            ends = np.cumsum([0, *(len(x) for x, _ in keys)]).astype(np.int32)
+            flat, needed = map(np.concatenate, zip(*keys, nothing, strict=True))
+            slices = pa.StructArray.from_arrays([pa.array(flat.view(np.int64)), pa.array(needed)], ["slice", "needed"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(whole, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), slices)],
                 ["doc_id", "n_shingles", "set_key", "slices"],
             )
 
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of slices that several documents have, with their number; rows arrive sorted by slice.
+
+    The first and the last slice of a task may go on in others: their rows all
+    pass, marked ``edge``.
+    """
+    held, started = None, False
+
+    def counted(rows: list[np.ndarray], first: bool, last: bool) -> pa.RecordBatch:
+        cuts = np.flatnonzero(np.concatenate([[True], rows[0][1:] != rows[0][:-1]]))
+        sizes = np.diff(cuts, append=len(rows[0]))
+        edge = np.zeros(len(cuts), bool)
+        edge[0] |= first
+        edge[-1] |= last
+        keep = np.repeat((sizes > 1) | edge, sizes)
+        columns = [*rows, np.repeat(sizes, sizes), np.repeat(edge, sizes)]
+        return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], ["slice", "doc_id", "needed", "times", "edge"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [x.to_numpy() for x in batch.columns]
+        held = rows if held is None else [np.concatenate(x) for x in zip(held, rows, strict=True)]
+        cut = int(np.searchsorted(held[0], held[0][-1]))  # the last slice may go on in the next batch
+        if cut:
+            yield counted([x[:cut] for x in held], not started, False)
+            held, started = [x[cut:] for x in held], True
+    if held is not None:
+        yield counted(held, not started, True)
+
+
+def _rarest(slices: DataFrame, parts: int) -> DataFrame:
+    """``(slice, doc_id)`` of the slices in which documents look for partners: of each size band as many as needed, the rarest first."""
+    # Ranges over slice and document cut the rows of a very common slice too.
+    ordered = slices.repartitionByRange(parts, "slice", "doc_id").sortWithinPartitions("slice", "doc_id")
+    met = stored(ordered.mapInArrow(_shared, "slice long, doc_id long, needed int, times long, edge boolean"), "shared")
+    edges = met.where("edge").groupBy("slice").agg(F.count("*").alias("all"))  # two rows per task at most
+    met = met.join(F.broadcast(edges), "slice", "left").withColumn("times", F.coalesce("all", "times")).where("times > 1")
+    band = F.col("slice").bitwiseAND((1 << BAND_BITS) - 1).alias("band")
+    own = met.groupBy("doc_id", band, "needed").agg(F.sort_array(F.collect_list(F.struct("times", "slice")))["slice"].alias("own"))
+    # Slices that no other document has are the rarest of all and need no row.
+    return own.select(F.explode(F.slice("own", F.lit(1), F.greatest(F.lit(0), F.size("own") + F.col("needed")))).alias("slice"), "doc_id")
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between successive documents of a slice; the ends of the sorted rows link to those of other tasks."""
     last = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -116,15 +176,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _coarse_regions(sketches: DataFrame) -> DataFrame:
-    """``(doc_id, component)`` of the documents that share slices with another one.
+    """``(doc_id, component)`` of the documents that meet another one in their rarest slices.
 
-    Every shared slice connects, as only documents that follow each other in a
+    Every such slice connects, as only documents that follow each other in a
     slice are seen to meet: the versions of a text that stand between two
     linked ones would hide how many slices those share.
     """
-    slices = sketches.select(F.explode("slices").alias("slice"), "doc_id")
     parts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Ranges over slice and document cut the rows of a very common slice too.
+    slices = sketches.select("doc_id", F.explode("slices").alias("own")).select("own.slice", "doc_id", "own.needed")
+    slices = stored(_rarest(slices, parts), "rarest")
     ordered = slices.repartitionByRange(parts, "slice", "doc_id").sortWithinPartitions("slice", "doc_id")
     met = ordered.mapInArrow(_neighbours, "a long, b long, edge long").distinct()
     met = stored(met, "slices")
@@ -265,13 +325,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, lower: b
     by 64-bit hashes.
     """
     docs = texts(docs).where("doc_id IS NOT NULL")
-    schema = "doc_id long, n_shingles long, set_key binary, slices array<long>"
-    sketches = stored(docs.mapInArrow(_sketches(width, percent, lower), schema), "sketches")
+    sketches = stored(docs.mapInArrow(_sketches(width, percent, lower), SKETCHES), "sketches")
     filled, empty = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
     first = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = stored(filled.select("doc_id", "n_shingles", "set_key").join(first, "set_key").drop("set_key"), "sets")
-    regions = _coarse_regions(filled).withColumnRenamed("component", "region")
+    distinct = stored(filled.select("doc_id", "n_shingles", "set_key").join(first, "set_key"), "sets")
     # Of equal sets the first stands for all, and a region with one set only has nothing to compare.
+    later = distinct.where("doc_id != first_id").select("doc_id", "set_key")
+    regions = _coarse_regions(filled.join(small(later), ["doc_id", "set_key"], "left_anti")).withColumnRenamed("component", "region")
     regions = stored(regions.join(distinct.where("doc_id = first_id").select("doc_id", "n_shingles"), "doc_id"), "regions")
     weights = regions.groupBy("region").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("docs")).where("docs > 1")
     members = stored(regions.join(weights, "region").select("region", "doc_id", "weight", "docs"), "members")
