@@ -4,8 +4,8 @@ Every run of ``width`` words is an edge of a De Bruijn graph, from its first
 to its last ``width - 1`` words. Tasks exchange edges in packed form, by
 ranges of their hash: about ten bytes an edge, and one entry per task for an
 edge however many of its documents hold it. Edges with an earlier source
-document come back with their coordinates; consecutive ones are compacted to
-paths when they are joined to their document, and the words on them go.
+document come back as rows of their coordinates; consecutive ones are compacted
+to paths when they are joined to their document, and the words on them go.
 """
 
 from __future__ import annotations
@@ -35,16 +35,6 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _repeats(docs: np.ndarray, places: np.ndarray) -> Iterator[dict]:
-    """A row per document with the places of its repeated edges."""
-    if len(docs):
-        order = np.argsort(docs, kind="stable")
-        docs, places = docs[order], places[order].astype(np.uint32)
-        cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(docs)], strict=True):
-            yield {"doc_id": int(docs[a]), "places": places[a:b].tobytes()}
-
-
 def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Of edges sorted by hash, those whose hash also occurs in a smaller document."""
     cuts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
@@ -52,8 +42,7 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return docs > np.repeat(first, np.diff(cuts, append=len(hashes)))
 
 
-PACKED = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("places", pa.binary()), ("doc_id", pa.int64())])
-REPEATS = pa.schema([("doc_id", pa.int64()), ("places", pa.binary())])
+PACKED = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
 
 
 def _edges(width: int, ranges: int):
@@ -62,9 +51,13 @@ def _edges(width: int, ranges: int):
         order = np.argsort(hashes)
         hashes, docs, places = hashes[order], docs[order], places[order]
         later = _later(hashes, docs)
-        rows = [{"range": -1, "places": x["places"], "doc_id": x["doc_id"]} for x in _repeats(docs[later], places[later])]
-        hashes, docs, places = hashes[~later], docs[~later], places[~later].astype(np.uint32)
         limits = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
+        # Those known to be repeated have nothing to be compared with; their range only spreads them.
+        rows, known = [], [docs[later].astype(np.int64), places[later].astype(np.int32)]
+        parts, firsts = np.unique(np.searchsorted(limits, hashes[later], "right"), return_index=True)
+        for k, a, b in zip(parts.tolist(), firsts, [*firsts, len(known[0])][1:], strict=True):
+            rows.append({"range": k, "docs": known[0][a:b].tobytes(), "places": known[1][a:b].tobytes()})
+        hashes, docs, places = hashes[~later], docs[~later], places[~later].astype(np.uint32)
         cuts = [0, *np.searchsorted(hashes, limits).tolist(), len(hashes)]
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if b > a:
@@ -95,8 +88,12 @@ def _edges(width: int, ranges: int):
     return run
 
 
+def _coordinates(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places.astype(np.int32))], ["doc_id", "place"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated edges of each range; rows arrive sorted by range."""
+    """Repeated edges of each range, one row each; what arrives is sorted by range."""
     current, held = None, []
 
     def found() -> pa.RecordBatch:
@@ -104,21 +101,21 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(hashes)
         docs, places = docs[order], places[order]
         later = _later(hashes[order], docs)
-        return pa.RecordBatch.from_pylist(list(_repeats(docs[later], places[later])), REPEATS)
+        return _coordinates(docs[later], places[later])
 
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["range"] < 0:
-                yield pa.RecordBatch.from_pylist([{"doc_id": row["doc_id"], "places": row["places"]}], REPEATS)
+        for i in range(batch.num_rows):
+            part, packed, docs, places = (x[i].as_py() for x in batch.columns)
+            if packed is None:
+                yield _coordinates(np.frombuffer(docs, np.int64), np.frombuffer(places, np.int32))
                 continue
-            if row["range"] != current and held:
+            if part != current and held:
                 yield found()
                 held = []
-            current, hashes = row["range"], _unpack(row["hashes"])
-            own = np.frombuffer(row["docs"][-4 * len(hashes) :], np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()
-            names = np.frombuffer(row["docs"][: -4 * len(hashes)], np.int64)
-            places = np.frombuffer(row["places"], np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()
-            held.append((hashes, names[own], places))
+            current, hashes = part, _unpack(packed)
+            own = np.frombuffer(docs[-4 * len(hashes) :], np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()
+            names = np.frombuffer(docs[: -4 * len(hashes)], np.int64)
+            held.append((hashes, names[own], np.frombuffer(places, np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()))
     if held:
         yield found()
 
@@ -127,10 +124,11 @@ def _removed(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, gone, paths, kept = [], [], [], []
-            for text, edges in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                own, path = text.encode().split(), []
-                if edges:
-                    places = np.sort(np.frombuffer(b"".join(edges), np.uint32).astype(np.int64))
+            at, edges = batch.column(2).offsets.to_numpy(), batch.column(2).values.to_numpy()
+            for i, text in enumerate(batch.column(1)):
+                own, path = text.as_py().encode().split(), []
+                if at[i + 1] > at[i]:
+                    places = np.sort(edges[at[i] : at[i + 1]].astype(np.int64))
                     cuts = np.flatnonzero(np.diff(places) > width)  # paths that touch or overlap are one
                     starts, ends = places[np.concatenate([[0], cuts + 1])], places[np.concatenate([cuts, [-1]])] + width
                     path = list(zip(starts.tolist(), ends.tolist(), strict=True))
@@ -164,11 +162,10 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     docs = texts(docs).where("doc_id IS NOT NULL")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = int(chars // RANGE_CHARS) + 1
-    schema = "range int, hashes binary, docs binary, places binary, doc_id long"
-    spread = F.when(F.col("range") < 0, -1 - F.pmod("doc_id", F.lit(ranges))).otherwise(F.col("range"))
-    edges = docs.mapInArrow(_edges(width, ranges), schema).repartition(ranges, spread).sortWithinPartitions("range")
-    repeats = stored(edges.mapInArrow(_compared, "doc_id long, places binary"), "repeats")
-    found = repeats.groupBy("doc_id").agg(F.collect_list("places").alias("edges"))
+    schema = "range int, hashes binary, docs binary, places binary"
+    edges = docs.mapInArrow(_edges(width, ranges), schema).repartition(ranges, "range").sortWithinPartitions("range")
+    repeats = stored(edges.mapInArrow(_compared, "doc_id long, place int"), "repeats")
+    found = repeats.groupBy("doc_id").agg(F.collect_list("place").alias("edges"))
     joined = docs.join(found, "doc_id", "left").select("doc_id", "text", "edges")
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start:long,end:long>>, kept_text string"
     return joined.mapInArrow(_removed(width), schema)
