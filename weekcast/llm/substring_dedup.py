@@ -21,7 +21,7 @@ from weekcast.llm.tables import stored, table, texts
 from weekcast.llm.word_hashes import WordHasher, sequences
 
 #: Edges that a task sorts at once.
-HELD = 3_000_000
+HELD = 1_000_000
 #: Characters of text per range of hashes, which one task compares.
 RANGE_CHARS = 6_000_000
 
@@ -57,7 +57,7 @@ def _edges(width: int, ranges: int):
         parts, firsts = np.unique(np.searchsorted(limits, hashes[later], "right"), return_index=True)
         for k, a, b in zip(parts.tolist(), firsts, [*firsts, len(known[0])][1:], strict=True):
             rows.append({"range": k, "docs": known[0][a:b].tobytes(), "places": known[1][a:b].tobytes()})
-        hashes, docs, places = hashes[~later], docs[~later], places[~later].astype(np.uint32)
+        hashes, docs, places = hashes[~later], docs[~later], places[~later]
         cuts = [0, *np.searchsorted(hashes, limits).tolist(), len(hashes)]
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if b > a:
@@ -77,7 +77,7 @@ def _edges(width: int, ranges: int):
                 own = np.repeat(ids[first : first + len(lengths)], lengths)
                 full = np.flatnonzero(place + width <= np.repeat(lengths, lengths))
                 if len(full):
-                    held.append((sequences(words, width)[full], own[full], place[full]))
+                    held.append((sequences(words, width)[full], own[full], place[full].astype(np.uint32)))
                     size += len(full)
                 if size >= HELD:
                     yield packed(held)
