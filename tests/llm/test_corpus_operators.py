@@ -153,6 +153,18 @@ def test_exact_copies(docs, rows, monkeypatch):
     assert {tuple(r) for r in exact_dedup.exact_copies(docs).collect()} == expected
 
 
+def test_structure_of_texts_stays(spark):
+    # Made-up files: program code, and letters with carriage returns that end in the same notice.
+    draw = random.Random(8)
+    name = lambda: "".join(draw.choice("abcdefghij") for _ in range(8))
+    code = ["\n".join([f"if {name()}:", f"    {name()}()", "    else:", "  return 0", "}", ""]) for _ in range(30)]
+    letters = ["\r\n".join([name(), "", f"{name()} {name()}", " \t", "All rights reserved."]) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(code + letters)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(docs).collect()}
+    assert [got[i] for i in range(30)] == code
+    assert [got[i] for i in range(30, 60)] == [x.removesuffix("\nAll rights reserved.") for x in letters]
+
+
 def test_token_counts(docs, rows):
     from tokenizers import Tokenizer
 

@@ -5,8 +5,9 @@ In a leaf that unrelated documents share, the most common token of each place
 becomes part of the template if at least half of the lines have it; the other
 places are variable fields. Lines that fit the template of enough unrelated
 documents are dropped. A whole line that enough unrelated documents share is a
-template too, however short it is and whatever else is in its leaf. All of it
-is made of DataFrame functions.
+template too, whatever else is in its leaf, also if it is short, unless it looks
+like the structure of a text: an indented line or one that ends in a bracket or
+a mark such as a colon. All of it is made of DataFrame functions.
 
 Copies of a document repeat all its lines, and dropping those would lose the
 text itself. Exact copies therefore count once, and documents are related if
@@ -42,7 +43,17 @@ GROUPS = 4_096
 
 
 def _tokens(line: Column) -> Column:
-    return F.split(F.trim(line), " +")
+    # A single character is split at without a regular expression.
+    return F.array_remove(F.split(F.trim(line), " "), "")
+
+
+def _filled(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def _structural(line: Column) -> Column:
+    """Short lines that hold a text together, such as those of program code; many texts have them without copying."""
+    return (F.size("tokens") < LEAST_TOKENS) & line.rlike(r"^[ \t]|[\[\](){}:;,]\s*$")
 
 
 def _leaf(tokens: Column) -> Column:
@@ -68,14 +79,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Lines that aren't blank, once for each of their leaves, with their text's hash and the signs of its lines."""
     # The signs need a step of their own: beside the explode they would be computed again for every line.
     split = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
-    signs = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _sign))
+    signs = F.array_distinct(F.transform(F.filter("lines", _filled), _sign))
     signed = split.select("doc_id", "copy", F.slice(F.array_sort(signs), 1, SIGNS + 1).alias("signs"), "lines")
     return (
         signed.select("doc_id", "copy", "signs", F.posexplode("lines").alias("line_no", "line"))
-        .where(F.trim("line") != "")
+        .where(_filled(F.col("line")))
         .withColumn("tokens", _tokens(F.col("line")))
         .withColumn("leaves", F.when(F.size("tokens") >= LEAST_TOKENS, F.array(_whole(F.col("line")), _leaf(F.col("tokens")))).otherwise(F.array(_whole(F.col("line")))))
-        .select("doc_id", "copy", "signs", "line_no", F.posexplode("leaves").alias("by_fields", "leaf"), "line")
+        .withColumn("structural", _structural(F.col("line")))
+        .select("doc_id", "copy", "signs", "line_no", "structural", F.posexplode("leaves").alias("by_fields", "leaf"), "line")
     )
 
 
@@ -112,7 +124,7 @@ def _recurring(lines: DataFrame) -> DataFrame:
 @in_steps
 def boilerplate_templates(docs: DataFrame) -> DataFrame:
     """``leaf`` and ``template`` (tokens, ``<*>`` for a variable field, or null for a whole line) of the lines that recur in unrelated documents."""
-    lines = _lines(texts(docs))
+    lines = _lines(texts(docs)).where("NOT structural")
     shared = lines.join(small(stored(_shared(lines), "leaves")), "leaf").select("leaf", "copy", "signs", "by_fields", "line")
     shared = stored(shared.dropDuplicates(["leaf", "copy", "line"]).drop("copy"), "lines")
     whole = _recurring(shared.where("by_fields = 0")).withColumn("template", F.lit(None).cast("array<string>"))
@@ -150,7 +162,7 @@ def _kept_in_place(docs: DataFrame, templates: DataFrame) -> DataFrame:
             return F.when(F.size(tokens) >= LEAST_TOKENS, by_fields).otherwise(False)
 
         whole = let(_whole(line), lambda leaf: found(leaf, lambda template: template.isNull()))
-        return (F.trim(line) != "") & (whole | let(_tokens(line), known))
+        return _filled(line) & (whole | let(_tokens(line), known))
 
     kept = let(F.col("_templates"), lambda lookup: F.filter(_split(), lambda line: ~recurs(line, lookup)))
     return docs.withColumn("_templates", _lookup(templates)).withColumn("_kept", kept).drop("_templates")
@@ -169,8 +181,8 @@ def _kept_by_join(docs: DataFrame, templates: DataFrame) -> DataFrame:
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` with its ``text`` freed of boilerplate lines, and the columns ``n_lines`` and ``n_dropped``.
 
-    Lines end at a line feed; blank ones always stay, and so does the order of
-    the lines. A text that loses nothing stays as it is, also a
+    Lines end at a line feed; those of white space only always stay, and so does
+    the order of the lines. A text that loses nothing stays as it is, also a
     null one, which counts as one empty line. Other columns are kept, except
     those of the two names above, which are replaced. An empty table gives an
     empty one.
