@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, two_stage_quantity
-from weekcast.operators import metrics, splits
+from weekcast.operators import metrics, splits, week_totals
 from weekcast.operators.asof import asof_join_backward
 from weekcast.plans import submissions
+from weekcast.plans.feature_cache import feature_mismatches
 from weekcast.plans.scoring_features import build_scoring_features, history_state
 from weekcast.plans.train_features import build_train_features
+from weekcast.session import setting
 from weekcast.sources.csv_scan import parse_panel_text
 
 D = dt.date
@@ -51,6 +53,26 @@ def by_key(df):
     return {(r[spec.CUSTOMER], r[spec.SKU], r[spec.WEEK]): r for r in df.collect()}
 
 
+def test_training_rows_move_once_after_they_are_stored(spark):
+    # Beside the rows, which go to their customer, only weekly totals move: customers' to be added up and lagged, SKUs' to be packed.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = build_train_features(make_panel(spark, GOLDEN))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_large_sku_totals_are_not_sent_to_every_task(spark, features, monkeypatch):
+    monkeypatch.setattr(week_totals, "SHARED_WEEKS", 0)
+    assert by_key(build_train_features(make_panel(spark, GOLDEN))) == by_key(features)
+
+
+def test_comparing_features_moves_neither_side(spark, features):
+    key, columns = list(spec.PAIR_WEEK), ["lag1_qty", "sku_qty_sum_lag1"]
+    other = build_train_features(make_panel(spark, GOLDEN[:-1]))
+    found = feature_mismatches(features, other, key, columns)
+    assert {r.column_name: r.n_mismatch for r in found.collect()} == {"lag1_qty": 1, "sku_qty_sum_lag1": 2}
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_training_features_golden(features):
     rows = by_key(features)
     expect = {
