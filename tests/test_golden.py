@@ -11,11 +11,11 @@ from weekcast import spec
 from weekcast.functions.predictions import clip_probability, floor_quantity, two_stage_quantity
 from weekcast.operators import metrics, splits, week_totals
 from weekcast.operators.asof import asof_join_backward
-from weekcast.plans import submissions
+from weekcast.plans import monitoring, submissions
 from weekcast.plans.feature_cache import feature_mismatches
 from weekcast.plans.scoring_features import build_scoring_features, history_state
 from weekcast.plans.train_features import build_train_features
-from weekcast.session import setting
+from weekcast.session import materialize, setting
 from weekcast.sources.csv_scan import parse_panel_text
 
 D = dt.date
@@ -73,6 +73,16 @@ def test_comparing_features_moves_neither_side(spark, features):
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
 
 
+def test_fold_audit_stores_no_features(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(monitoring, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    weeks = [(1, 10, D(2024, 1, 1) + dt.timedelta(weeks=k), float(k), 1.0, 1.0, 1) for k in range(6)]
+    found = monitoring.leaks_by_fold(make_panel(spark, weeks), monitoring.features_with_next_quantity, ["lag1_qty", "next_qty"], 1, 2)
+    rows = {(r.fold, r.column_name): (r.n_train, r.n_leaking) for r in found.collect()}
+    assert rows == {(0, "lag1_qty"): (5, 0), (0, "next_qty"): (5, 1), (1, "lag1_qty"): (4, 0), (1, "next_qty"): (4, 1)}
+    assert not stored
+
+
 def test_training_features_golden(features):
     rows = by_key(features)
     expect = {
