@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -174,6 +176,22 @@ def test_token_counts(docs, rows):
     assert got == {i: (len((t or "").encode()), len(x)) for (i, t), x in zip(rows, ids, strict=True)}
 
 
+def test_pieces_of_pretokens_are_counted_in_one_thread():
+    code = """if True:
+        import os, sys
+        import pyarrow as pa
+        from weekcast.llm import token_counts
+        spec = open(sys.argv[1], encoding="utf-8").read()
+        batch = pa.RecordBatch.from_pydict({"pretoken": [f" word{i}" for i in range(1000)], "times": [1] * 1000})
+        before = len(os.listdir("/proc/self/task"))
+        assert sum(len(x) for x in token_counts._pieces(spec)([batch])) == 1000
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    # A process of its own, as threads that other tests have started stay.
+    done = subprocess.run([sys.executable, "-c", code, model_file("byte_bpe_50k.json")], capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "0"
+
+
 def test_pieces(docs, rows):
     from sentencepiece import SentencePieceProcessor
 

@@ -78,9 +78,10 @@ def _pieces(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        encode = Tokenizer.from_str(tokenizer_json).encode_batch
+        # One by one: a batch call starts a thread per core of the machine in every task, each with memory of its own.
+        encode = Tokenizer.from_str(tokenizer_json).encode
         for batch in batches:
-            sizes = [len(x) for x in encode(batch.column(0).to_pylist(), add_special_tokens=False)]
+            sizes = [len(encode(x, add_special_tokens=False)) for x in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64())], ["pretoken", "times", "pieces"])
 
     return run
