@@ -54,10 +54,10 @@ def by_key(df):
 
 
 def test_training_rows_move_once_after_they_are_stored(spark):
-    # Beside the rows, which go to their customer, only weekly totals move: customers' to be added up and lagged, SKUs' to be packed.
+    # Rows are stored where their customer's histories and totals are made; only the weeks of SKUs still move, to be packed.
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = build_train_features(make_panel(spark, GOLDEN))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_large_sku_totals_are_not_sent_to_every_task(spark, features, monkeypatch):
