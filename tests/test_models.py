@@ -201,6 +201,33 @@ def test_thousands_of_trees_score_in_one_step(spark):
     assert plan(scored) == plan(add_predictions(rows, {"p": Forest("squared", ["x", "y"], [one])}))
 
 
+def test_trees_make_each_comparison_once():
+    random = np.random.default_rng(2)
+    trees = Trees(
+        1.0, random.integers(0, 2, (300, 7)), random.choice([0.25, 0.5, np.inf], (300, 7)), random.normal(size=(300, 8)), {}, {}, np.zeros(2), []
+    )
+    limits, place = trees.comparisons
+    assert [(feature, list(limit)) for feature, limit in limits] == [(0, [0.25, 0.5, np.inf]), (1, [0.25, 0.5, np.inf])]
+    assert place.shape == (300, 7) and place.max() == 5
+    values = random.random((2, 5_001))
+    leaf = np.zeros((300, 5_001), int)
+    for _ in range(3):
+        tree = np.arange(300)[:, None]
+        above = values[trees.features[tree, leaf], np.arange(5_001)] > trees.thresholds[tree, leaf]
+        leaf = 2 * leaf + 1 + above
+    assert trees.raw(values) == pytest.approx(1.0 + trees.leaves[np.arange(300)[:, None], leaf - 7].sum(axis=0))
+
+
+def test_validation_rows_are_scored_once(trained):
+    """Their scores are stored with the fold, so that reading them evaluates no model again."""
+    features, folds = trained
+    stored = folds[0].scored
+    assert "Python" not in stored._jdf.queryExecution().executedPlan().toString()
+    valid = features.filter(F.col(spec.WEEK) >= F.lit(START + dt.timedelta(days=7 * (N_WEEKS - 4))))
+    assert stored.count() == valid.count()
+    assert score_fold(folds[0], valid, "__pred").select(*stored.columns).exceptAll(stored).count() == 0
+
+
 def test_bundle_loads_default_names_without_model_list(spark, trained, scratch):
     import shutil
 
